@@ -1,0 +1,2 @@
+SELECT DISTINCT CAST(substr(created, 1, 10) AS DATE) AS ingest_date, eventId
+FROM booking_events

@@ -20,4 +20,6 @@ def test_streams_match_duckdb(spark, data_root, job):
 def test_landing_stream_keys(spark, data_root):
     data_dir = f"{data_root}/odd"
     landed = streams.land_booking_stream(spark, data_dir).select("ingest_date", "eventId")
-    assert_same(landed, duck(data_dir, oracle.statement("land_booking_stream")))
+    keys = duck(data_dir, "SELECT DISTINCT CAST(substr(created, 1, 10) AS DATE) AS ingest_date, "
+                          "eventId FROM booking_events")
+    assert_same(landed, keys)

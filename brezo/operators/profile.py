@@ -182,28 +182,82 @@ def duplicate_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 def correlation_matrix(df: DataFrame, features: str, size: int) -> DataFrame:
     """Pearson correlation of every pair a < b of an array column's
     positions, over rows where both are non-null; null when fewer than two
-    such rows or either side has zero variance.
+    such rows or either side is constant there.
 
-    One aggregate computes the pairwise co-moments of all pairs at once;
-    its result has size^2 / 2 cells and no dependence on the row count.
+    Each task reduces its rows to masked sufficient statistics for all
+    pairs at once with matrix products (counts, sums, squares, cross
+    products, and per-pair minimum and maximum), emitting size x size rows;
+    a hash aggregate merges the tasks.  Values are shifted by the column
+    means first so the sums do not cancel.  Cost is one pass over the rows
+    and a shuffle of size^2 rows per task.
     """
-    aggs = []
-    pairs = [(a, b) for a in range(size) for b in range(a + 1, size)]
-    for a, b in pairs:
-        xa, xb = F.col(features)[a], F.col(features)[b]
-        both = xa.isNotNull() & xb.isNotNull()
-        ya, yb = F.when(both, xa), F.when(both, xb)
-        aggs.append(
-            F.try_divide(
-                F.regr_sxy(yb, ya),
-                F.sqrt(F.regr_sxx(yb, ya) * F.regr_syy(yb, ya)),
-            ).alias(f"c{a}_{b}")
-        )
-    wide = df.agg(*aggs)
-    stack = ", ".join(f"{a}, {b}, `c{a}_{b}`" for a, b in pairs)
-    return wide.selectExpr(f"stack({len(pairs)}, {stack}) as (feature_a, feature_b, corr)").select(
-        F.col("feature_a").cast("int"), F.col("feature_b").cast("int"),
-        F.when(F.col("corr").isNaN(), None).otherwise(
-            F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("corr")))
-        ).alias("corr"),
+    import numpy as np
+    import pandas as pd
+
+    means_row = df.agg(*[F.avg(F.col(features)[i]).alias(f"m{i}") for i in range(size)]).first()
+    shift = np.array([means_row[f"m{i}"] or 0.0 for i in range(size)])
+    pairs_schema = ("a int, b int, n double, sa double, sb double, saa double, sbb double, "
+                    "sab double, mina double, maxa double, minb double, maxb double")
+
+    def stats(batches):
+        acc = None
+        for pdf in batches:
+            vals = pdf[features].tolist()
+            if not vals:
+                continue
+            x = np.array([[np.nan if v is None else v for v in (row if row is not None else [None] * size)]
+                          for row in vals], dtype=float) - shift
+            m = ~np.isnan(x)
+            xz = np.where(m, x, 0.0)
+            mf = m.astype(float)
+            n = mf.T @ mf
+            sa = xz.T @ mf
+            saa = (xz * xz).T @ mf
+            sab = xz.T @ xz
+            mina = np.full((size, size), np.inf)
+            maxa = np.full((size, size), -np.inf)
+            for b in range(size):
+                both = m & m[:, b:b + 1]
+                mina[:, b] = np.where(both, x, np.inf).min(axis=0)
+                maxa[:, b] = np.where(both, x, -np.inf).max(axis=0)
+            part = (n, sa, saa, sab, mina, maxa)
+            if acc is None:
+                acc = list(part)
+            else:
+                acc[0] += n
+                acc[1] += sa
+                acc[2] += saa
+                acc[3] += sab
+                acc[4] = np.minimum(acc[4], mina)
+                acc[5] = np.maximum(acc[5], maxa)
+        if acc is None:
+            return
+        n, sa, saa, sab, mina, maxa = acc
+        a_idx, b_idx = np.triu_indices(size, k=1)
+        yield pd.DataFrame({
+            "a": a_idx.astype("int32"), "b": b_idx.astype("int32"),
+            "n": n[a_idx, b_idx], "sa": sa[a_idx, b_idx], "sb": sa[b_idx, a_idx],
+            "saa": saa[a_idx, b_idx], "sbb": saa[b_idx, a_idx], "sab": sab[a_idx, b_idx],
+            "mina": mina[a_idx, b_idx], "maxa": maxa[a_idx, b_idx],
+            "minb": mina[b_idx, a_idx], "maxb": maxa[b_idx, a_idx],
+        })
+
+    merged = df.select(features).mapInPandas(stats, pairs_schema).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "saa", "sbb", "sab")],
+        F.min("mina").alias("mina"), F.max("maxa").alias("maxa"),
+        F.min("minb").alias("minb"), F.max("maxb").alias("maxb"),
+    )
+    n = F.col("n")
+    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
+    va = F.col("saa") - F.col("sa") * F.col("sa") / n
+    vb = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    defined = (n >= 2) & (F.col("maxa") > F.col("mina")) & (F.col("maxb") > F.col("minb"))
+    corr = F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(va * vb)))
+    grid = df.sparkSession.createDataFrame(
+        [(a, b) for a in range(size) for b in range(a + 1, size)], "feature_a int, feature_b int"
+    )
+    return grid.join(
+        merged.select(F.col("a").alias("feature_a"), F.col("b").alias("feature_b"),
+                      F.when(defined & (va > 0) & (vb > 0), corr).alias("corr")),
+        ["feature_a", "feature_b"], "left",
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brezo.operators import crash as C
+from brezo.operators import tables as T
 from brezo.session import new_work_dir, read_table
 
 
@@ -19,3 +20,10 @@ def decode_crash_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crash_person_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.person_counts(read_table(spark, data_dir, "crash_messages"))
+
+
+def crash_head_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and last five messages in (topic, partition, offset) order,
+    decoded."""
+    decoded = C.decode_records(read_table(spark, data_dir, "crash_messages"))
+    return T.head_tail(decoded, ["topic", "partition", "offset"], 5)

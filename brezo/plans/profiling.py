@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brezo.operators import profile as P
+from brezo.operators import tables as T
 from brezo.operators.rentals import BOOKING_COLUMNS
 from brezo.session import read_table
 
@@ -44,3 +45,13 @@ def booking_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = P.filter_thresholds(_events(spark, data_dir), OUTLIER_LIMITS)
     return flagged.select("eventId", "created", "duration", "itemPrice", "reason")
+
+
+def booking_country_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per country code exactly as stored, missing included."""
+    return T.value_counts(_events(spark, data_dir), ["countryCode"])
+
+
+def booking_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the stored booking events."""
+    return P.table_shape(_events(spark, data_dir))

@@ -4,7 +4,7 @@ from brezo.plans import crash, oracle, streams
 from tests.helpers import assert_same, duck
 
 
-@pytest.mark.parametrize("job", ["decode_crash_messages", "crash_person_counts"])
+@pytest.mark.parametrize("job", ["decode_crash_messages", "crash_person_counts", "crash_head_tail"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_batch_matches_duckdb(spark, data_root, folder, job):
     data_dir = f"{data_root}/{folder}"

@@ -8,6 +8,7 @@ from tests.helpers import assert_same, duck
 JOBS = [
     "booking_duplicates", "booking_null_counts", "booking_numeric_profile",
     "duration_histogram", "duration_density", "booking_extremes", "booking_outliers",
+    "booking_country_counts", "booking_table_shape",
 ]
 
 

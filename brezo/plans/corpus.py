@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from brezo.functions.hashing import fold_of
 from brezo.operators import corpus as C
 from brezo.operators import tagging as TG
+from brezo.operators import trigram as TT
 from brezo.session import materialize, new_work_dir, read_table
 
 CV_FOLDS = 10
@@ -82,3 +83,17 @@ def tagger_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = per_fold.agg(F.avg("accuracy").alias("mean"), F.stddev_samp("accuracy").alias("sd")).first()
     _write_report(spark, "tagger_cross_validation", {"mean": summary["mean"], "stddev": summary["sd"]})
     return per_fold
+
+
+def trigram_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tag the held-out sentences (ids ending in 0) with a trigram tagger
+    trained on the rest; the token accuracy is written as a report."""
+    tokens = _tokens(spark, data_dir)
+    test_side = F.col("sent_id") % 10 == 0
+    train, test = tokens.where(~test_side), tokens.where(test_side)
+    model = TT.train_trigram(train)
+    tagged = materialize(TT.trigram_tag(model, train, test))
+    acc = TG.token_accuracy(tagged).first()
+    _write_report(spark, "trigram_tagger_accuracy",
+                  {"tokens": acc["tokens"], "accuracy": acc["accuracy"], "lambdas": model["lambdas"]})
+    return tagged

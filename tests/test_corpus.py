@@ -111,3 +111,31 @@ def test_hmm_matches_reference_model(spark):
     expected = _reference_hmm(train, [parsed[s] for s in test_ids])
     for sid, exp in zip(test_ids, expected):
         assert [p for _, p in sorted(got[sid])] == exp
+
+
+def test_trigram_decoder_matches_brute_force(spark):
+    from brezo.operators import trigram as TT
+
+    rng = np.random.default_rng(11)
+    words, tags = ["a", "b", "c", "d"], ["N", "V", "D"]
+    rows = []
+    for sid in range(80):
+        n = int(rng.integers(1, 6))
+        rows.append((sid, " ".join(f"{rng.choice(words)}/{rng.choice(tags)}" for _ in range(n))))
+    sents = spark.createDataFrame(rows, "sent_id long, text string")
+    model = TT.train_trigram(C.explode_tagged(sents))
+    assert abs(sum(model["lambdas"]) - 1) < 1e-9
+    lex = {}
+    for _, text in rows:
+        for piece in text.split():
+            w, t = piece.rsplit("/", 1)
+            lex.setdefault(w, {}).setdefault(t, 0)
+            lex[w][t] += 1
+    for sentence in (["a", "b"], ["c", "zz", "a", "d"], ["d", "d", "b", "a", "c"]):
+        lexicon = [lex.get(w) for w in sentence]
+        assert TT.decode(model, sentence, lexicon) == TT.brute_force(model, sentence, lexicon)
+
+
+def test_trigram_tagger_learns(spark, sf001):
+    tagged = plans.trigram_tagger(spark, sf001)
+    assert TG.token_accuracy(tagged).first()["accuracy"] > 0.5

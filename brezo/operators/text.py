@@ -229,3 +229,41 @@ def bag_of_words(clean: DataFrame, training_ids: DataFrame) -> DataFrame:
     vocab = t.join(training_ids, "Id", "left_semi").select("term").distinct()
     return t.join(vocab, "term", "left_semi").groupBy("Id", "term").agg(
         F.count("*").cast("int").alias("count"))
+
+
+def char_ngrams(text: F.Column, low: int, high: int) -> F.Column:
+    """Every character n-gram of the text for n in [low, high], in order."""
+    def of_length(n: int) -> F.Column:
+        starts = F.when(
+            F.length(text) >= n, F.sequence(F.lit(1), F.length(text) - (n - 1))
+        ).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.substring(text, i, n))
+
+    return F.flatten(F.array(*[of_length(n) for n in range(low, high + 1)]))
+
+
+def char_ngram_tfidf(clean: DataFrame, training_ids: DataFrame, low: int = 2, high: int = 4,
+                     size: int = 10_000) -> DataFrame:
+    """Character n-gram TF-IDF weights per post over the ``size`` most
+    frequent grams of the training posts (ties by gram).
+
+    weight = count x (ln((1 + N) / (1 + df)) + 1), with N training posts
+    and df the training posts holding the gram, then scaled so each post's
+    weights have unit Euclidean norm.  The vocabulary is a top-k of gram
+    totals; per-post normalisation is a per-post aggregate.
+    """
+    counts = (
+        clean.where(F.col("text").isNotNull())
+        .select("Id", F.explode(char_ngrams(F.col("text"), low, high)).alias("gram"))
+        .groupBy("Id", "gram").agg(F.count("*").alias("n"))
+    )
+    train = counts.join(training_ids, "Id", "left_semi")
+    n_docs = training_ids.count()
+    vocab = (
+        train.groupBy("gram").agg(F.sum("n").alias("total"), F.count("*").alias("df"))
+        .orderBy(F.desc("total"), F.asc("gram")).limit(size)
+        .select("gram", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
+    )
+    weighted = counts.join(vocab, "gram").select("Id", "gram", (F.col("n") * F.col("idf")).alias("w"))
+    norms = weighted.groupBy("Id").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
+    return weighted.join(norms, "Id").select("Id", "gram", (F.col("w") / F.col("norm")).alias("weight"))

@@ -122,3 +122,11 @@ def lexicon_classification_report(spark: SparkSession, data_dir: str) -> DataFra
 
 def lexicon_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.accuracy(_lexicon_pairs(spark, data_dir))
+
+
+def char_ngram_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character 2- to 4-gram TF-IDF weights of the cleaned posts over the
+    10,000 most frequent grams of the labelled posts."""
+    posts = _posts(spark, data_dir)
+    clean = TX.clean_posts(posts, _names(spark), PT.SPANISH_STOPWORDS)
+    return TX.char_ngram_tfidf(clean, _labelled_ids(posts), 2, 4, 10_000)

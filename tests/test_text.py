@@ -176,3 +176,22 @@ def test_evaluation_hand_case(spark):
     assert (acc["right"], acc["wrong"], acc["accuracy"]) == (3, 1, 0.75)
     cm = {(r["label"], r["predicted"]): r["count"] for r in EV.confusion_matrix(df).collect()}
     assert cm == {("a", "a"): 1, ("a", "b"): 1, ("b", "a"): 0, ("b", "b"): 2}
+
+
+def test_char_ngram_tfidf_small(spark):
+    import math
+
+    from brezo.operators import text as TX
+
+    clean = spark.createDataFrame([("1", "abab"), ("2", "abc"), ("3", None)], "Id string, text string")
+    train = spark.createDataFrame([("1",), ("2",)], "Id string")
+    got = {(r["Id"], r["gram"]): r["weight"] for r in TX.char_ngram_tfidf(clean, train, 2, 3, 100).collect()}
+    docs = {"1": "abab", "2": "abc"}
+    grams = {i: Counter(t[j:j + n] for n in (2, 3) for j in range(len(t) - n + 1)) for i, t in docs.items()}
+    df = Counter(g for c in grams.values() for g in c)
+    for i, c in grams.items():
+        w = {g: k * (math.log(3 / (1 + df[g])) + 1) for g, k in c.items()}
+        norm = math.sqrt(sum(v * v for v in w.values()))
+        for g, v in w.items():
+            assert got[(i, g)] == pytest.approx(v / norm)
+    assert len(got) == sum(len(c) for c in grams.values())

@@ -36,41 +36,31 @@ def null_counts(df: DataFrame, nan_as_null: tuple[str, ...] = ()) -> DataFrame:
 def describe_numeric(df: DataFrame, cols: list[str], with_nulls: bool = False,
                      name: str = "column") -> DataFrame:
     """Count, mean, sample deviation, extremes and linearly interpolated
-    quartiles per column, over non-null values, in one aggregate."""
-    aggs = []
+    quartiles per column, over non-null values.
+
+    All columns are summarised by one aggregate over one scan; its single
+    row is then unpivoted to one row per column.
+    """
+    stats = []
     for c in cols:
         x = F.col(c).cast("double")
-        aggs += [
-            F.count(x).alias(f"{c}__count"),
-            F.count_if(x.isNull()).alias(f"{c}__nulls"),
-            F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__stddev"),
-            F.min(x).alias(f"{c}__min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{c}__q"),
-            F.max(x).alias(f"{c}__max"),
-        ]
-    wide = df.agg(*aggs)
-    rows = []
-    for c in cols:
-        fields = [
+        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        stats.append(F.struct(
             F.lit(c).alias(name),
-            F.col(f"{c}__count").alias("count"),
-        ]
-        if with_nulls:
-            fields.append(F.col(f"{c}__nulls").alias("nulls"))
-        fields += [
-            F.col(f"{c}__mean").alias("mean"),
-            F.when(F.col(f"{c}__count") >= 2, F.col(f"{c}__stddev")).alias("stddev"),
-            F.col(f"{c}__min").alias("min"),
-            F.col(f"{c}__q")[0].alias("q1"),
-            F.col(f"{c}__q")[1].alias("median"),
-            F.col(f"{c}__q")[2].alias("q3"),
-            F.col(f"{c}__max").alias("max"),
-        ]
-        rows.append(wide.select(*fields))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+            F.count(x).alias("count"),
+            F.count_if(x.isNull()).alias("nulls"),
+            F.avg(x).alias("mean"),
+            F.when(F.count(x) >= 2, F.stddev_samp(x)).alias("stddev"),
+            F.min(x).alias("min"),
+            q.alias("q"),
+            F.max(x).alias("max"),
+        ))
+    wide = df.agg(F.array(*stats).alias("s"))
+    out = wide.select(F.explode("s").alias("r")).select(
+        f"r.{name}", "r.count", *(["r.nulls"] if with_nulls else []), "r.mean", "r.stddev", "r.min",
+        F.col("r.q")[0].alias("q1"), F.col("r.q")[1].alias("median"), F.col("r.q")[2].alias("q3"),
+        "r.max",
+    )
     return out
 
 

@@ -46,15 +46,17 @@ USER_COLUMNS = ["id", "tenant", "name", "email", "age", "created"]
 # ---------------------------------------------------------------- events
 
 
-def first_delivery(events: DataFrame) -> DataFrame:
-    """One row per eventId: the copy with the earliest ``created`` stamp.
+def first_delivery(events: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per eventId: the copy with the earliest ``created`` stamp,
+    carrying ``cols`` (default: every column).
 
-    A hash aggregate (partial ``min_by`` per map task, final per key) instead
-    of a window, so no sort of the full event table is needed.
+    Only the needed columns enter the aggregate, so the scan reads just
+    those; the choice is one ``min_by`` per eventId after a single shuffle
+    on eventId (copies of an event are few, so no key is hot).
     """
-    cols = [c for c in events.columns if c != "eventId"]
-    best = F.min_by(F.struct(*cols), F.col("created")).alias("r")
-    return events.groupBy("eventId").agg(best).select("eventId", "r.*").select(*events.columns)
+    cols = [c for c in (cols or events.columns) if c not in ("eventId", "created")]
+    best = F.min_by(F.struct("created", *cols), F.col("created")).alias("r")
+    return events.groupBy("eventId").agg(best).select("eventId", "r.*")
 
 
 def with_booking_time(events: DataFrame) -> DataFrame:
@@ -199,7 +201,7 @@ def enrich_bookings(events: DataFrame, resources: DataFrame, categories: DataFra
     )
     cats = checked_broadcast(categories.select("categoryId", "categoryName", "percent"))
     return (
-        first_delivery(events.select(*BOOKING_COLUMNS))
+        first_delivery(events, ["resourceId"])
         .select("eventId", "resourceId")
         .join(dim, "resourceId")
         .join(cats, "categoryId")
@@ -219,7 +221,7 @@ def daily_top_resources(
     counts meet the current resource dimension and the categories; ties on
     the count go to the smaller resourceId.
     """
-    booked = with_booking_time(first_delivery(events.select(*BOOKING_COLUMNS)))
+    booked = with_booking_time(first_delivery(events, ["eventTime", "resourceId"]))
     counts = (
         booked.where(F.col("resourceId").isNotNull())
         .groupBy(utc_date(F.col("booking_ts")).alias("date"), "resourceId")
@@ -258,7 +260,7 @@ def convert_to_usd(events: DataFrame, countries: DataFrame, rates: DataFrame) ->
     """
     zone = checked_broadcast(countries.select("countryCode", "currency"))
     rate = checked_broadcast(rates.select("currency", "usdPerUnit"))
-    booked = first_delivery(events.select(*BOOKING_COLUMNS)).select(
+    booked = first_delivery(events, ["countryCode", "itemPrice"]).select(
         "eventId", normalise_country().alias("countryCode"), "itemPrice"
     )
     return (
@@ -290,7 +292,8 @@ def monthly_royalties(
     """
     zone = checked_broadcast(countries.select("countryCode", "currency"))
     rate = checked_broadcast(rates.select("currency", "usdPerUnit"))
-    booked = with_booking_time(first_delivery(events.select(*BOOKING_COLUMNS)))
+    booked = with_booking_time(
+        first_delivery(events, ["eventTime", "resourceId", "countryCode", "itemPrice"]))
     usd = (
         booked.where(F.col("resourceId").isNotNull())
         .select(
@@ -332,7 +335,8 @@ def monthly_royalties(
 
 
 def _usage_base(events: DataFrame) -> DataFrame:
-    booked = with_booking_time(first_delivery(events.select(*BOOKING_COLUMNS)))
+    booked = with_booking_time(
+        first_delivery(events, ["eventTime", "resourceId", "countryCode", "duration"]))
     return booked.where(
         F.col("resourceId").isNotNull()
         & F.col("countryCode").isNotNull()

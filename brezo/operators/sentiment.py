@@ -41,7 +41,7 @@ def scan_lexicon(lines: DataFrame) -> DataFrame:
 def lexicon_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(Id, pos_hits, neg_hits, prediction) for every distinct post."""
     lex = checked_broadcast(lexicon.select(F.col("word").alias("token"), "polarity"))
-    toks = distinct_posts(posts).select(
+    toks = distinct_posts(posts, ["Id", "Texto"]).select(
         "Id", F.explode_outer(post_tokens(F.col("Texto"))).alias("token"))
     hits = toks.join(lex, "token", "left").groupBy("Id").agg(
         F.count_if(F.col("polarity") == POSITIVE).cast("int").alias("pos_hits"),
@@ -57,6 +57,6 @@ def lexicon_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def labelled_predictions(posts: DataFrame, predictions: DataFrame) -> DataFrame:
     """(Id, label, predicted) for posts with a sentiment label."""
-    labelled = distinct_posts(posts).where(F.col("Sentimiento").isNotNull()).select(
+    labelled = distinct_posts(posts, ["Id", "Sentimiento"]).where(F.col("Sentimiento").isNotNull()).select(
         "Id", F.col("Sentimiento").alias("label"))
     return labelled.join(predictions.select("Id", F.col("prediction").alias("predicted")), "Id")

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from brezo.functions import patterns as PT
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per Id (rows sharing an Id are copies)."""
-    return posts.dropDuplicates(["Id"])
+def distinct_posts(posts: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per Id.  Rows sharing an Id are copies, so removing repeated
+    rows of the needed columns (a hash aggregate keyed on them) leaves one
+    row per Id."""
+    return posts.select(*(cols or ["Id", "Sentimiento", "Texto"])).distinct()
 
 
 def texts(posts: DataFrame) -> DataFrame:
     """(Id, text) for every distinct post with a text."""
-    return distinct_posts(posts).where(F.col("Texto").isNotNull()).select(
+    return distinct_posts(posts, ["Id", "Texto"]).where(F.col("Texto").isNotNull()).select(
         "Id", F.col("Texto").alias("text"))
 
 
@@ -189,7 +191,7 @@ def name_emoji(text: F.Column, pairs: list[tuple[str, str]]) -> F.Column:
 
 def emoji_to_words(posts: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     named = name_emoji(F.col("Texto"), pairs)
-    return distinct_posts(posts).select(
+    return distinct_posts(posts, ["Id", "Texto"]).select(
         "Id", named["t"].alias("text"), named["n"].cast("int").alias("replaced"))
 
 
@@ -213,7 +215,7 @@ def clean_text(text: F.Column, pairs: list[tuple[str, str]], stopwords: list[str
 
 
 def clean_posts(posts: DataFrame, pairs: list[tuple[str, str]], stopwords: list[str]) -> DataFrame:
-    return distinct_posts(posts).select("Id", clean_text(F.col("Texto"), pairs, stopwords).alias("text"))
+    return distinct_posts(posts, ["Id", "Texto"]).select("Id", clean_text(F.col("Texto"), pairs, stopwords).alias("text"))
 
 
 def terms(clean: DataFrame) -> DataFrame:

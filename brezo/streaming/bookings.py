@@ -80,7 +80,7 @@ def usage_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """
     spark = batch.sparkSession
     firsts_path, seconds_path = f"{state}/firsts", f"{state}/seconds"
-    firsts = R.first_delivery(batch.select(*R.BOOKING_COLUMNS))
+    firsts = R.first_delivery(batch.select(*R.BOOKING_COLUMNS)).select(*R.BOOKING_COLUMNS)
     earlier = _read_or_none(spark, firsts_path)
     if earlier is not None:
         seen = earlier.where(F.col("batch_id") < batch_id).select("eventId")

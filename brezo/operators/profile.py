@@ -33,35 +33,119 @@ def null_counts(df: DataFrame, nan_as_null: tuple[str, ...] = ()) -> DataFrame:
     ).select("column", F.col("nulls").cast("bigint"), F.col("rows").cast("bigint"))
 
 
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
+                    buckets: int = 4096, limit: int = 100_000) -> dict:
+    """Exact linearly interpolated quantiles (position p * (n - 1) among the
+    sorted non-null values) of several columns, without holding a column
+    in one task.
+
+    Each target rank is found by bracket refinement: a pass counts, per
+    target, the values of its current bracket in ``buckets`` equal-width
+    buckets (a small grouped aggregate), and the bracket shrinks to the
+    bucket holding the rank.  A bracket of one distinct value is final; a
+    bracket of at most ``limit`` values is collected and read directly.
+    Passes needed grow with log(rows) / log(buckets); a value repeated in
+    a large share of rows ends its bracket at once.
+    """
+    spark = df.sparkSession
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("c"), F.col(c).cast("double").alias("x")) for i, c in enumerate(cols)
+    ])).alias("v")).select("v.*").where(F.col("x").isNotNull())
+    stats = {r["c"]: r for r in long.groupBy("c").agg(
+        F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi")).collect()}
+    # target id -> [column, rank, lo, hi, values below lo, values in bracket]
+    targets, ranks = {}, {}
+    for i in range(len(cols)):
+        st = stats.get(i)
+        for p in probs:
+            if st is None:
+                ranks[(i, p)] = None
+                continue
+            h = p * (st["n"] - 1)
+            lo_r, hi_r = int(math.floor(h)), int(math.ceil(h))
+            ranks[(i, p)] = (lo_r, hi_r, h - lo_r)
+            for r in (lo_r, hi_r):
+                targets.setdefault((i, r), [i, r, st["lo"], st["hi"], 0, st["n"]])
+    found = {}
+    while True:
+        active = {k: t for k, t in targets.items() if k not in found}
+        for k, t in list(active.items()):
+            if t[2] == t[3]:
+                found[k] = t[2]
+                del active[k]
+        if not active:
+            break
+        ids = list(active)
+        table = spark.createDataFrame(
+            [(j, active[k][0], float(active[k][2]), float(active[k][3]), active[k][5] <= limit)
+             for j, k in enumerate(ids)],
+            "tid int, c int, lo double, hi double, gather boolean",
+        )
+        inside = long.join(F.broadcast(table), "c").where(F.col("x").between(F.col("lo"), F.col("hi")))
+        small = inside.where("gather").groupBy("tid").agg(F.sort_array(F.collect_list("x")).alias("xs"))
+        for r in small.collect():
+            t = active[ids[r["tid"]]]
+            found[ids[r["tid"]]] = r["xs"][t[1] - t[4]]
+        width = (F.col("hi") - F.col("lo")) / buckets
+        bucket = F.least(F.floor((F.col("x") - F.col("lo")) / width).cast("int"), F.lit(buckets - 1))
+        counts = (
+            inside.where(~F.col("gather"))
+            .groupBy("tid", bucket.alias("b"))
+            .agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+            .collect()
+        )
+        by_target = {}
+        for r in counts:
+            by_target.setdefault(r["tid"], []).append(r)
+        for tid, rows in by_target.items():
+            t = active[ids[tid]]
+            need, seen = t[1] - t[4], 0
+            for r in sorted(rows, key=lambda r: r["b"]):
+                if seen + r["n"] > need:
+                    t[2], t[3], t[4], t[5] = r["lo"], r["hi"], t[4] + seen, r["n"]
+                    break
+                seen += r["n"]
+    out = {}
+    for (i, p), rk in ranks.items():
+        if rk is None:
+            out[(cols[i], p)] = None
+            continue
+        lo_r, hi_r, frac = rk
+        a, b = found[(i, lo_r)], found[(i, hi_r)]
+        out[(cols[i], p)] = a + frac * (b - a)
+    return out
+
+
 def describe_numeric(df: DataFrame, cols: list[str], with_nulls: bool = False,
                      name: str = "column") -> DataFrame:
     """Count, mean, sample deviation, extremes and linearly interpolated
     quartiles per column, over non-null values.
 
-    All columns are summarised by one aggregate over one scan; its single
-    row is then unpivoted to one row per column.
+    Moments and extremes are one aggregate over one scan; the quartiles
+    come from ``exact_quantiles``.  The result is one row per column.
     """
-    stats = []
-    for c in cols:
+    spark = df.sparkSession
+    aggs = []
+    for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        q = F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        stats.append(F.struct(
-            F.lit(c).alias(name),
-            F.count(x).alias("count"),
-            F.count_if(x.isNull()).alias("nulls"),
-            F.avg(x).alias("mean"),
-            F.when(F.count(x) >= 2, F.stddev_samp(x)).alias("stddev"),
-            F.min(x).alias("min"),
-            q.alias("q"),
-            F.max(x).alias("max"),
+        aggs += [
+            F.count(x).alias(f"n{i}"), F.count_if(x.isNull()).alias(f"z{i}"),
+            F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
+            F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+        ]
+    row = df.agg(*aggs).first()
+    qs = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
+    rows = []
+    for i, c in enumerate(cols):
+        n = row[f"n{i}"]
+        rows.append((
+            c, n, row[f"z{i}"], row[f"m{i}"], row[f"s{i}"] if n >= 2 else None,
+            row[f"lo{i}"], qs[(c, 0.25)], qs[(c, 0.5)], qs[(c, 0.75)], row[f"hi{i}"],
         ))
-    wide = df.agg(F.array(*stats).alias("s"))
-    out = wide.select(F.explode("s").alias("r")).select(
-        f"r.{name}", "r.count", *(["r.nulls"] if with_nulls else []), "r.mean", "r.stddev", "r.min",
-        F.col("r.q")[0].alias("q1"), F.col("r.q")[1].alias("median"), F.col("r.q")[2].alias("q3"),
-        "r.max",
-    )
-    return out
+    schema = (f"{name} string, count bigint, nulls bigint, mean double, stddev double, "
+              "min double, q1 double, median double, q3 double, max double")
+    out = spark.createDataFrame(rows, schema)
+    return out if with_nulls else out.drop("nulls")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:

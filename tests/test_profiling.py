@@ -39,3 +39,19 @@ def test_histogram_of_constant_is_empty(spark):
 def test_duplicates_emit_count_minus_one(spark):
     df = spark.createDataFrame([("a", None), ("a", None), ("a", None), ("b", 1)], "k string, v int")
     assert P.duplicate_rows(df).count() == 2
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_exact_quantiles_match_sorting(spark, seed):
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    # Many repeats of one value plus a spread of others, and a null.
+    vals = [7.0] * 300 + [float(x) for x in rng.normal(0, 100, 700)] + [None]
+    df = spark.createDataFrame([(v, v) for v in vals], "a double, b double")
+    got = P.exact_quantiles(df, ["a"], [0.25, 0.5, 0.75, 0.0, 1.0], buckets=8, limit=20)
+    xs = sorted(v for v in vals if v is not None)
+    for p in (0.25, 0.5, 0.75, 0.0, 1.0):
+        h = p * (len(xs) - 1)
+        lo, hi = int(np.floor(h)), int(np.ceil(h))
+        assert got[("a", p)] == pytest.approx(xs[lo] + (h - lo) * (xs[hi] - xs[lo]))

@@ -21,7 +21,7 @@ POSITIVE = "positive"
 def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
     """(line_no, line) of a lexicon text file, numbered from 1 in file
     order.  A lexicon is read whole (it is a small reference file)."""
-    whole = spark.read.option("wholetext", "true").text(path)
+    whole = spark.read.text(path, wholetext=True)
     return whole.select(F.posexplode(F.split("value", r"\r?\n")).alias("i", "line")).select(
         (F.col("i") + 1).cast("long").alias("line_no"), "line")
 

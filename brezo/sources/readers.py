@@ -67,6 +67,6 @@ def scan_delimited_lines(lines: DataFrame, sep: str, names: list[str],
 
 def scan_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Each file below ``path`` as one ``(file_name, text)`` row."""
-    return spark.read.option("wholetext", "true").text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text")
     )

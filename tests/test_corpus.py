@@ -139,3 +139,15 @@ def test_trigram_decoder_matches_brute_force(spark):
 def test_trigram_tagger_learns(spark, sf001):
     tagged = plans.trigram_tagger(spark, sf001)
     assert TG.token_accuracy(tagged).first()["accuracy"] > 0.5
+
+
+def test_lemmatize_rules_and_exceptions(spark):
+    from brezo.operators import senses as SN
+
+    # A made-up dictionary, irregular forms and suffix rules.
+    words = spark.createDataFrame([(w,) for w in ["dogs", "dog", "churches", "geese", "xyz", "is"]], "word string")
+    lemmas = spark.createDataFrame([(w,) for w in ["dog", "church", "goose", "be", "i"]], "lemma string")
+    exceptions = spark.createDataFrame([("geese", "goose"), ("is", "be")], "form string, lemma string")
+    rules = [("s", ""), ("es", "")]
+    got = {r["word"]: r["lemma"] for r in SN.lemmatize(words, lemmas, rules, exceptions).collect()}
+    assert got == {"dogs": "dog", "dog": "dog", "churches": "church", "geese": "goose", "xyz": None, "is": "be"}

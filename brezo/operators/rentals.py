@@ -130,7 +130,8 @@ def _first_missing(required: list[str], types: dict[str, T.DataType]) -> F.Colum
     for name in reversed(required):
         missing = F.col(name).isNull()
         if isinstance(types[name], T.StringType):
-            missing = missing | (F.trim(F.col(name)) == "")
+            blank = F.regexp_replace(F.col(name), r"^\s+|\s+$", "") == ""
+            missing = missing | blank
         expr = F.when(missing, F.lit(name)).otherwise(expr)
     return expr
 

@@ -68,36 +68,79 @@ def read_lake(spark: SparkSession, lake: str) -> DataFrame:
 
 # ---------------------------------------------------------------- usage shares
 
+_CONTRIBUTION = "date string, resourceId string, countryCode string, seconds long, events long"
+_FIRST_COPY = ("created string, date string, resourceId string, countryCode string, "
+               "duration long, counted boolean")
+
+
+def _usage_rows(events: DataFrame) -> DataFrame:
+    """Each delivered copy with what it would contribute if it is the
+    event's first: month, resource, normalised country, seconds, and
+    whether it counts at all (valid instant, no missing field)."""
+    ts = instant(F.col("eventTime"))
+    counted = (
+        ts.isNotNull() & F.col("resourceId").isNotNull()
+        & F.col("countryCode").isNotNull() & F.col("duration").isNotNull()
+    )
+    return events.select(
+        "eventId", "created", utc_month(ts).alias("date"), "resourceId",
+        R.normalise_country().alias("countryCode"), F.col("duration").cast("long"),
+        F.coalesce(counted, F.lit(False)).alias("counted"),
+    )
 
-def usage_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Fold one batch into the usage state and store the current shares.
 
-    ``state/firsts`` holds the first delivery of every eventId seen so far
-    (one folder per batch id); ``state/seconds`` the seconds each batch
-    adds per (month, resource, country); ``state/shares`` the current
-    shares, replaced after every batch.  Re-running a batch id replaces
-    its own folders, computed only against earlier batches.
-    """
-    spark = batch.sparkSession
-    firsts_path, seconds_path = f"{state}/firsts", f"{state}/seconds"
-    firsts = R.first_delivery(batch.select(*R.BOOKING_COLUMNS)).select(*R.BOOKING_COLUMNS)
-    earlier = _read_or_none(spark, firsts_path)
-    if earlier is not None:
-        seen = earlier.where(F.col("batch_id") < batch_id).select("eventId")
-        firsts = firsts.join(seen, "eventId", "left_anti")
-    firsts.write.mode("overwrite").parquet(f"{firsts_path}/batch_id={batch_id}")
-
-    new = spark.read.parquet(firsts_path).where(F.col("batch_id") == batch_id)
-    booked = new.withColumn("booking_ts", instant(F.col("eventTime"))).where(
-        F.col("booking_ts").isNotNull() & F.col("resourceId").isNotNull()
-        & F.col("countryCode").isNotNull() & F.col("duration").isNotNull()
+def _first_copy(key, batches, state):
+    """Keep each event's earliest copy in the state store and emit what
+    changes: its contribution the first time, and a retraction plus the
+    new contribution if an earlier copy arrives later."""
+    import pandas as pd
+
+    frames = list(batches)
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames)
+    created = pdf["created"].to_numpy()
+    i = 0 if len(created) == 1 else int(min(range(len(created)), key=lambda j: (created[j], j)))
+    best = {c: pdf[c].to_numpy()[i] for c in ("created", "date", "resourceId", "countryCode",
+                                               "duration", "counted")}
+    cols = {"date": [], "resourceId": [], "countryCode": [], "seconds": [], "events": []}
+
+    def emit(date, res, country, seconds, events):
+        for name, v in zip(cols, (date, res, country, seconds, events)):
+            cols[name].append(v)
+
+    if state.exists:
+        old = state.get
+        if not best["created"] < old[0]:
+            return
+        if old[5]:
+            emit(old[1], old[2], old[3], -int(old[4]), -1)
+    duration = None if pd.isna(best["duration"]) else int(best["duration"])
+    if bool(best["counted"]):
+        emit(best["date"], best["resourceId"], best["countryCode"], duration, 1)
+    state.update((best["created"], best["date"], best["resourceId"], best["countryCode"],
+                  duration, bool(best["counted"])))
+    if cols["events"]:
+        yield pd.DataFrame(cols)
+
+
+def first_copy_contributions(events: DataFrame) -> DataFrame:
+    """Per-event usage contributions, each event counted once through its
+    earliest copy, kept exactly with the streaming state store (one small
+    state row per eventId, checkpointed with the query)."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    return _usage_rows(events).groupBy("eventId").applyInPandasWithState(
+        _first_copy, _CONTRIBUTION, _FIRST_COPY, "append", GroupStateTimeout.NoTimeout
     )
-    added = booked.groupBy(
-        utc_month(F.col("booking_ts")).alias("date"), "resourceId",
-        R.normalise_country().alias("countryCode"),
-    ).agg(F.sum("duration").alias("seconds"))
-    added.write.mode("overwrite").parquet(f"{seconds_path}/batch_id={batch_id}")
 
+
+def usage_batch(batch: DataFrame, batch_id: int, state: str) -> None:
+    """Store the batch's net seconds and events per (month, resource,
+    country) under its batch id (replaced if the batch is re-run), then the
+    current shares."""
+    spark = batch.sparkSession
+    added = batch.groupBy("date", "resourceId", "countryCode").agg(
+        F.sum("seconds").alias("seconds"), F.sum("events").alias("events"))
+    added.write.mode("overwrite").parquet(f"{state}/seconds/batch_id={batch_id}")
     current_shares(spark, state).write.mode("overwrite").parquet(f"{state}/shares/{batch_id}")
 
 
@@ -106,7 +149,9 @@ def current_shares(spark: SparkSession, state: str) -> DataFrame:
     seconds = (
         spark.read.parquet(f"{state}/seconds")
         .groupBy("date", "resourceId", "countryCode")
-        .agg(F.sum("seconds").alias("totalDurationInSec"))
+        .agg(F.sum("seconds").alias("totalDurationInSec"), F.sum("events").alias("events"))
+        .where(F.col("events") > 0)
+        .drop("events")
     )
     return R.usage_shares(seconds, "countryCode", "usagePercentRelativeCountry")
 
@@ -114,7 +159,8 @@ def current_shares(spark: SparkSession, state: str) -> DataFrame:
 def start_usage(events: DataFrame, state: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
     writer = (
-        events.writeStream.foreachBatch(lambda df, bid: usage_batch(df, bid, state))
+        first_copy_contributions(events).writeStream
+        .foreachBatch(lambda df, bid: usage_batch(df, bid, state))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:

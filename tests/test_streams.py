@@ -132,3 +132,24 @@ def test_relay_and_index_survive_restarts_and_replays(spark, scratch):
                           ("1", '{"unique_id":"1"}'), ("9", '{"unique_id":"9"}')])
     docs = sorted(r["doc_id"] for r in SC.read_index(spark, f"{scratch}/docs").collect())
     assert docs == ["crashes+0+0", "crashes+0+1", "crashes+0+2", "crashes+1+0"]
+
+
+def test_usage_stream_retracts_when_an_earlier_copy_arrives_late(spark, scratch):
+    src, state, ckpt = f"{scratch}/src", f"{scratch}/state", f"{scratch}/ckpt"
+    os.makedirs(src)
+    late_first = [
+        [booking("e9", "2023-01-05T00:00:00.000000", "2023-01-04T10:00:00.000000000Z", res="R1", duration=50)],
+        [booking("e9", "2023-01-02T00:00:00.000000", "2023-01-01T10:00:00.000000000Z", res="R2", duration=70),
+         booking("e8", "2023-01-02T00:00:00.000000", "2023-01-01T10:00:00.000000000Z", res="R1", duration=0)],
+    ]
+
+    def start():
+        return SB.start_usage(table_stream(spark, src, "bookings", R.BOOKING_SCHEMA, 1), state, ckpt)
+
+    for n, rows in enumerate(late_first):
+        _deliver(src, "bookings", rows, BOOKING_TYPES, n)
+    _run(start)
+    streamed = sorted(tuple(r) for r in SB.current_shares(spark, state).collect())
+    rows = [r for d in late_first for r in d]
+    batch = R.usage_by_country(spark.createDataFrame(rows, R.BOOKING_SCHEMA).select(*BOOKING_COLUMNS))
+    assert streamed == sorted(tuple(r) for r in batch.collect())

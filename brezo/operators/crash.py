@@ -30,7 +30,8 @@ ENVELOPE_SCHEMA = T.StructType(
 )
 
 
-def decode_records(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
+def decode_records(messages: DataFrame,
+                   keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """Parse each message value against the declared nine text fields.
 
     Missing fields and JSON nulls give null, extra fields are ignored, a

@@ -279,8 +279,11 @@ def correlation_matrix(df: DataFrame, features: str, size: int) -> DataFrame:
             vals = pdf[features].tolist()
             if not vals:
                 continue
-            x = np.array([[np.nan if v is None else v for v in (row if row is not None else [None] * size)]
-                          for row in vals], dtype=float) - shift
+            x = np.array(
+                [[np.nan if v is None else v for v in (row if row is not None else [None] * size)]
+                 for row in vals],
+                dtype=float,
+            ) - shift
             m = ~np.isnan(x)
             xz = np.where(m, x, 0.0)
             mf = m.astype(float)

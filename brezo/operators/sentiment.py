@@ -45,7 +45,8 @@ def lexicon_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
         "Id", F.explode_outer(post_tokens(F.col("Texto"))).alias("token"))
     hits = toks.join(lex, "token", "left").groupBy("Id").agg(
         F.count_if(F.col("polarity") == POSITIVE).cast("int").alias("pos_hits"),
-        F.count_if(F.col("polarity").isNotNull() & (F.col("polarity") != POSITIVE)).cast("int").alias("neg_hits"),
+        F.count_if(F.col("polarity").isNotNull() & (F.col("polarity") != POSITIVE))
+        .cast("int").alias("neg_hits"),
     )
     pred = (
         F.when(F.col("pos_hits") > F.col("neg_hits"), F.lit("P"))
@@ -57,6 +58,7 @@ def lexicon_sentiment(posts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def labelled_predictions(posts: DataFrame, predictions: DataFrame) -> DataFrame:
     """(Id, label, predicted) for posts with a sentiment label."""
-    labelled = distinct_posts(posts, ["Id", "Sentimiento"]).where(F.col("Sentimiento").isNotNull()).select(
+    labelled = distinct_posts(posts, ["Id", "Sentimiento"]).where(
+        F.col("Sentimiento").isNotNull()).select(
         "Id", F.col("Sentimiento").alias("label"))
     return labelled.join(predictions.select("Id", F.col("prediction").alias("predicted")), "Id")

@@ -99,7 +99,9 @@ def cross_fit_tag(tokens: DataFrame, fold_col: str, decode_folds: list | None =
     # Emission counts: per word the total per tag and the per-fold counts.
     wt = t.groupBy("word", "fold", "tag").count()
     word_tags = wt.groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.concat_ws("\u0001", F.col("fold").cast("string"), "tag"), "count"))).alias("by_fold_tag")
+        F.map_from_entries(F.collect_list(F.struct(
+            F.concat_ws("\u0001", F.col("fold").cast("string"), "tag"), "count"
+        ))).alias("by_fold_tag")
     )
     targets = t.where(F.col("fold").isin(decode_folds))
     sent = targets.join(word_tags, "word", "left").groupBy("fold", "sent_id").agg(

@@ -141,7 +141,8 @@ def emoji_counts(docs: DataFrame) -> DataFrame:
 
 def tokenize_corpus(docs: DataFrame) -> DataFrame:
     """(Id, pos, token) with the ordered Spanish tokenizer."""
-    return docs.select("Id", F.posexplode(_all(F.col("text"), PT.SPANISH_TOKEN)).alias("pos", "token")).select(
+    tokens = F.posexplode(_all(F.col("text"), PT.SPANISH_TOKEN)).alias("pos", "token")
+    return docs.select("Id", tokens).select(
         "Id", F.col("pos").cast("int"), "token")
 
 
@@ -215,7 +216,8 @@ def clean_text(text: F.Column, pairs: list[tuple[str, str]], stopwords: list[str
 
 
 def clean_posts(posts: DataFrame, pairs: list[tuple[str, str]], stopwords: list[str]) -> DataFrame:
-    return distinct_posts(posts, ["Id", "Texto"]).select("Id", clean_text(F.col("Texto"), pairs, stopwords).alias("text"))
+    return distinct_posts(posts, ["Id", "Texto"]).select(
+        "Id", clean_text(F.col("Texto"), pairs, stopwords).alias("text"))
 
 
 def terms(clean: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def _sequences(tokens: DataFrame) -> DataFrame:
 def _ngrams(seqs: DataFrame, n: int) -> DataFrame:
     """Counts of tag n-grams (n = 1, 2, 3) ending on a real tag."""
     size = F.size("seq")
-    parts = [F.slice("seq", F.lit(1 + i) + F.lit(2 - (n - 1)), size - 2).alias(f"t{i}") for i in range(n)]
+    # Position of the i-th tag of an n-gram whose last tag is the first real one.
+    parts = [F.slice("seq", F.lit(i + 4 - n), size - 2).alias(f"t{i}") for i in range(n)]
     return seqs.select(F.explode(F.arrays_zip(*parts)).alias("g")).groupBy(
         *[F.col(f"g.t{i}").alias(f"t{i}") for i in range(n)]).count()
 

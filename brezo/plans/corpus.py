@@ -80,7 +80,8 @@ def tagger_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("fold").cast("int").alias("fold"), "sentences", "tokens", "accuracy"
         )
     )
-    summary = per_fold.agg(F.avg("accuracy").alias("mean"), F.stddev_samp("accuracy").alias("sd")).first()
+    summary = per_fold.agg(
+        F.avg("accuracy").alias("mean"), F.stddev_samp("accuracy").alias("sd")).first()
     _write_report(spark, "tagger_cross_validation", {"mean": summary["mean"], "stddev": summary["sd"]})
     return per_fold
 

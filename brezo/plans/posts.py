@@ -91,7 +91,8 @@ def clean_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_ids(posts: DataFrame) -> DataFrame:
-    return TX.distinct_posts(posts, ["Id", "Sentimiento"]).where(F.col("Sentimiento").isNotNull()).select("Id")
+    labelled = TX.distinct_posts(posts, ["Id", "Sentimiento"])
+    return labelled.where(F.col("Sentimiento").isNotNull()).select("Id")
 
 
 def bag_of_words(spark: SparkSession, data_dir: str) -> DataFrame:

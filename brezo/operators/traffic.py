@@ -253,47 +253,27 @@ def _whole_order(order: F.Column):
     return Window.orderBy(order)
 
 
-def station_weather_join(raw: DataFrame) -> DataFrame:
-    """Hourly station jams joined to hourly weather on the exact timestamp.
-
-    Stations (even and odd numeric street ids) carry their date as
-    ``yyyy-MM-dd`` and hour as ``HH``; weather carries ``dd/MM/yyyy`` and
-    ``HH:00``.  Each side is parsed with its explicit format; rows that do
-    not parse drop and unmatched hours vanish in the inner join.
+def join_on_timestamp(readings: DataFrame, weather: DataFrame,
+                      readings_time: tuple[str, str, str],
+                      weather_time: tuple[str, str, str]) -> DataFrame:
+    """Inner join of hourly readings and weather on the exact local
+    timestamp each side spells as date and time texts.
+
+    ``*_time`` is (date column, time column, format of "date time").  Each
+    side is parsed with its explicit format; rows that do not parse drop,
+    unmatched timestamps vanish, and repeated timestamps multiply, as in any
+    inner join.  Adds the weekday (Monday 0) and the date as dd-MM-yyyy.
     """
-    r = jam_readings(raw).where(F.col("hour").between(0, 23))
-    sid = F.trim(F.col("street_id"))
-    number = F.when(sid.rlike(r"^[+-]?[0-9]{1,18}$"), sid.try_cast("bigint"))
-    stations = (
-        r.where(number.isNotNull())
-        .groupBy(
-            F.when(number % 2 == 0, F.lit("even")).otherwise(F.lit("odd")).alias("station"),
-            F.date_format("date", "yyyy-MM-dd").alias("date_text"),
-            F.lpad(F.col("hour").cast("string"), 2, "0").alias("hour_text"),
-        )
-        .agg(F.sum("jam").cast("bigint").alias("jams"))
-        .select("station", "jams",
-                timestamp_from_strings(F.col("date_text"), F.col("hour_text"),
-                                       "yyyy-MM-dd HH").alias("ts"))
-        .where(F.col("ts").isNotNull())
-    )
-    weather = (
-        r.groupBy(
-            F.date_format("date", "dd/MM/yyyy").alias("Date"),
-            F.format_string("%02d:00", F.col("hour")).alias("Time"),
-        )
-        .agg(F.count_if(F.col("state") == 3).alias("closed"))
-        .select("closed",
-                timestamp_from_strings(F.col("Date"), F.col("Time"),
-                                       "dd/MM/yyyy HH:mm").alias("ts"))
-        .where(F.col("ts").isNotNull())
-    )
-    joined = stations.join(weather, "ts")
-    return joined.select(
-        "station", "ts", "jams", "closed",
-        add_weekday(F.col("ts")).alias("weekday"),
-        reformat_date(F.col("ts"), "dd-MM-yyyy").alias("date_dmy"),
-    )
+    r_date, r_time, r_fmt = readings_time
+    w_date, w_time, w_fmt = weather_time
+    left = readings.withColumn(
+        "ts", timestamp_from_strings(F.col(r_date), F.col(r_time), r_fmt)
+    ).where(F.col("ts").isNotNull()).drop(r_date, r_time)
+    right = weather.withColumn(
+        "ts", timestamp_from_strings(F.col(w_date), F.col(w_time), w_fmt)
+    ).where(F.col("ts").isNotNull()).drop(w_date, w_time)
+    return left.join(right, "ts").withColumn("weekday", add_weekday(F.col("ts"))).withColumn(
+        "date_dmy", reformat_date(F.col("ts"), "dd-MM-yyyy"))
 
 
 def timestamp_from_strings(date_text: F.Column, time_text: F.Column, fmt: str) -> F.Column:

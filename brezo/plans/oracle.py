@@ -26,7 +26,12 @@ def _shared_ctes() -> dict[str, str]:
 
 def statement(name: str) -> str:
     """The full DuckDB statement for job ``name``."""
-    body = _strip_comments((_SQL_DIR / f"{name}.sql").read_text()).strip()
+    return with_shared_ctes((_SQL_DIR / f"{name}.sql").read_text())
+
+
+def with_shared_ctes(text: str) -> str:
+    """Prefix a statement with the shared CTEs it refers to."""
+    body = _strip_comments(text).strip()
     prefixes = [cte for cte in _shared_ctes().values()
                 if any(re.search(rf"\b{m.group(1)}\b", body)
                        for m in re.finditer(r"(?m)^(\w+) AS \(", cte))]

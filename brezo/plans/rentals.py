@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from brezo.operators import rentals as R
 from brezo.session import materialize, new_work_dir, read_table
-from brezo.sources.readers import scan_json_tree
 from brezo.sources.writers import (
     write_json_lines,
     write_partitioned,
@@ -118,26 +117,11 @@ def acknowledgements(landed: DataFrame) -> DataFrame:
     return landed.select(F.col("eventId").alias("ack"))
 
 
-def read_booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw events stored as JSON under one root (with a report folder beside
-    them) read back in the declared schema, report files excluded."""
-    root = new_work_dir(spark, "raw_event_lake")
-    events = _events(spark, data_dir)
-    events.write.mode("overwrite").json(f"{root}/raw")
-    # A report stored under the same root must not be read as events.
-    events.limit(1).select("eventId").write.mode("overwrite").json(f"{root}/reports/daily")
-    return scan_json_tree(spark, root, R.BOOKING_SCHEMA)
-
-
 def current_resources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the registrations into a stored resource dimension (in two
-    deliveries) and return the stored dimension."""
-    regs = read_table(spark, data_dir, "rental_resources")
+    """Upsert the registrations into a stored resource dimension and return
+    the stored dimension."""
     store = new_work_dir(spark, "resource_dimension")
-    first = regs.where(F.col("created") < F.lit("2022-09"))
-    rest = regs.where(~(F.col("created") < F.lit("2022-09")) | F.col("created").isNull())
-    upsert_resource_dimension(spark, first, store)
-    upsert_resource_dimension(spark, rest, store)
+    upsert_resource_dimension(spark, read_table(spark, data_dir, "rental_resources"), store)
     return spark.read.parquet(store)
 
 

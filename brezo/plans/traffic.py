@@ -69,7 +69,3 @@ def holiday_jam_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_id_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.street_id_edges(_raw(spark, data_dir))
-
-
-def station_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.station_weather_join(_raw(spark, data_dir))

@@ -8,7 +8,7 @@ JOBS = [
     "clean_street_states", "traffic_cleaning_loss", "street_state_counts",
     "street_name_check", "street_rows_missing_state", "traffic_date_span", "jams_by_day",
     "worst_jam_day", "worst_jam_street", "weekday_jam_extremes", "jams_by_hour",
-    "hour_weekday_jam_matrix", "holiday_jam_impact", "street_id_edges", "station_weather_join",
+    "hour_weekday_jam_matrix", "holiday_jam_impact", "street_id_edges",
 ]
 
 

@@ -228,29 +228,22 @@ def period_impact(raw: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def street_id_edges(raw: DataFrame, k: int = 10) -> DataFrame:
-    """The k smallest and k largest whole-number street ids."""
+    """The k smallest and k largest whole-number street ids.  Each side is a
+    top-k over the distinct ids; ranks are numbered within each side."""
+    from pyspark.sql import Window
+
     t = F.trim(F.col("id"))
     ids = raw.select(
         F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast("bigint")).alias("street_id")
     ).where(F.col("street_id").isNotNull()).distinct()
-    first = ids.orderBy("street_id").limit(k).select(
-        F.lit("first").alias("side"),
-        F.row_number().over(_whole_order(F.col("street_id").asc())).cast("int").alias("rank"),
-        "street_id",
-    )
-    last = ids.orderBy(F.col("street_id").desc()).limit(k).select(
-        F.lit("last").alias("side"),
-        F.row_number().over(_whole_order(F.col("street_id").desc())).cast("int").alias("rank"),
+    first = ids.orderBy("street_id").limit(k).withColumn("side", F.lit("first"))
+    last = ids.orderBy(F.col("street_id").desc()).limit(k).withColumn("side", F.lit("last"))
+    edge = F.when(F.col("side") == "first", F.col("street_id")).otherwise(-F.col("street_id"))
+    return first.unionByName(last).select(
+        "side",
+        F.row_number().over(Window.partitionBy("side").orderBy(edge)).cast("int").alias("rank"),
         "street_id",
     )
-    return first.unionByName(last)
-
-
-def _whole_order(order: F.Column):
-    # Ranks over at most k rows that a limit already gathered.
-    from pyspark.sql import Window
-
-    return Window.orderBy(order)
 
 
 def join_on_timestamp(readings: DataFrame, weather: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brezo.operators.crash import ENVELOPE_SCHEMA
 from brezo.operators.rentals import BOOKING_SCHEMA
-from brezo.session import new_work_dir
+from brezo.session import new_work_dir, read_table
 from brezo.streaming import bookings as SB
 from brezo.streaming import crash as SC
 from brezo.streaming.sources import table_stream
@@ -61,3 +61,13 @@ def stream_usage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{work}/state", f"{work}/checkpoint",
     ))
     return SB.current_shares(spark, f"{work}/state")
+
+
+def stream_usage_timezone_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly per-time-zone usage shares kept current from the booking stream."""
+    work = new_work_dir(spark, "usage_stream_zones")
+    _run_twice(lambda: SB.start_usage(
+        table_stream(spark, data_dir, "booking_events", BOOKING_SCHEMA),
+        f"{work}/state", f"{work}/checkpoint",
+    ))
+    return SB.current_zone_shares(spark, f"{work}/state", read_table(spark, data_dir, "country_currencies"))

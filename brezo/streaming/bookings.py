@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 
 from brezo.operators import rentals as R
 from brezo.functions.time import instant, utc_month
+from brezo.session import checked_broadcast
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None):
@@ -144,16 +145,32 @@ def usage_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     current_shares(spark, state).write.mode("overwrite").parquet(f"{state}/shares/{batch_id}")
 
 
-def current_shares(spark: SparkSession, state: str) -> DataFrame:
-    """Shares over every batch folded in so far."""
-    seconds = (
+def _country_seconds(spark: SparkSession, state: str) -> DataFrame:
+    return (
         spark.read.parquet(f"{state}/seconds")
         .groupBy("date", "resourceId", "countryCode")
         .agg(F.sum("seconds").alias("totalDurationInSec"), F.sum("events").alias("events"))
         .where(F.col("events") > 0)
         .drop("events")
     )
-    return R.usage_shares(seconds, "countryCode", "usagePercentRelativeCountry")
+
+
+def current_shares(spark: SparkSession, state: str) -> DataFrame:
+    """Per-country shares over every batch folded in so far."""
+    return R.usage_shares(_country_seconds(spark, state), "countryCode", "usagePercentRelativeCountry")
+
+
+def current_zone_shares(spark: SparkSession, state: str, countries: DataFrame) -> DataFrame:
+    """Per-time-zone shares from the same state: a country's zone is fixed,
+    so zone seconds are the sums of its countries' seconds."""
+    zones = checked_broadcast(
+        countries.where(F.col("timeZone").isNotNull()).select("countryCode", "timeZone"))
+    seconds = (
+        _country_seconds(spark, state).join(zones, "countryCode")
+        .groupBy("date", "resourceId", "timeZone")
+        .agg(F.sum("totalDurationInSec").alias("totalDurationInSec"))
+    )
+    return R.usage_shares(seconds, "timeZone", "usagePercentRelativeTz")
 
 
 def start_usage(events: DataFrame, state: str, checkpoint: str,

@@ -11,7 +11,8 @@ def test_batch_matches_duckdb(spark, data_root, folder, job):
     assert_same(getattr(crash, job)(spark, data_dir), duck(data_dir, oracle.statement(job)))
 
 
-@pytest.mark.parametrize("job", ["crash_stream_relay", "index_crash_stream", "stream_usage_shares"])
+@pytest.mark.parametrize("job", ["crash_stream_relay", "index_crash_stream", "stream_usage_shares",
+                                 "stream_usage_timezone_shares"])
 def test_streams_match_duckdb(spark, data_root, job):
     data_dir = f"{data_root}/odd"
     assert_same(getattr(streams, job)(spark, data_dir), duck(data_dir, oracle.statement(job)))

@@ -34,7 +34,7 @@ def null_counts(df: DataFrame, nan_as_null: tuple[str, ...] = ()) -> DataFrame:
 
 
 def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float],
-                    buckets: int = 4096, limit: int = 100_000) -> dict:
+                    buckets: int = 1024, limit: int = 10_000) -> dict:
     """Exact linearly interpolated quantiles (position p * (n - 1) among the
     sorted non-null values) of several columns, without holding a column
     in one task.

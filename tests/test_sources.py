@@ -91,3 +91,22 @@ def test_delimited_lines(spark):
     lines = spark.createDataFrame([(1, 'a,"b,c'), (2, "x")], "line_no long, line string")
     got = [tuple(r) for r in RD.scan_delimited_lines(lines, ",", ["f0", "f1", "f2"]).orderBy("line_no").collect()]
     assert got == [(1, "a", '"b', "c"), (2, "x", None, None)]
+
+
+def test_checked_broadcast_only_when_small(spark):
+    from brezo.session import checked_broadcast
+
+    small = spark.range(5)
+    big = spark.range(50)
+    join_small = spark.range(100).join(checked_broadcast(small, max_rows=10), "id")
+    join_big = spark.range(100).join(checked_broadcast(big, max_rows=10), "id")
+    assert "ResolvedHint (strategy=broadcast)" in join_small._jdf.queryExecution().analyzed().toString()
+    assert "strategy=broadcast" not in join_big._jdf.queryExecution().analyzed().toString()
+
+
+def test_work_dirs_live_under_the_checkpoint_folder(spark):
+    from brezo.session import checkpoint_root, new_work_dir
+
+    root = checkpoint_root(spark)
+    a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
+    assert a.startswith(root) and b.startswith(root) and a != b

@@ -51,12 +51,14 @@ def sentence_tags(sentences: DataFrame) -> DataFrame:
 
 def tag_frequencies(tokens: DataFrame) -> DataFrame:
     """Tokens per tag, all tokens, and the tag's share."""
+    from pyspark.sql import Window
+
     per_tag = tokens.groupBy("tag").agg(F.count("*").alias("tokens"))
-    total = tokens.count()
+    # The total is summed over the per-tag counts (one row per tag of the
+    # tagset), so the tokens are read once.
+    total = F.sum("tokens").over(Window.partitionBy())
     return per_tag.select(
-        "tag", "tokens", F.lit(total).cast("bigint").alias("total"),
-        (F.col("tokens") / F.lit(total)).alias("share"),
-    )
+        "tag", "tokens", total.alias("total"), (F.col("tokens") / total).alias("share"))
 
 
 def word_tag_profile(tokens: DataFrame) -> DataFrame:

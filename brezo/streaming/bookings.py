@@ -134,6 +134,34 @@ def first_copy_contributions(events: DataFrame) -> DataFrame:
     )
 
 
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Per eventId, its earliest copy so far and the first and last
+    micro-batch times it was seen in, kept by a streaming aggregation (the
+    state store holds one row per event; Spark runs it in the JVM).
+
+    Emitted in update mode, a row whose first and last arrival are equal
+    is an event first seen in this batch; for a stream in landing order
+    its earliest copy is then final.
+    """
+    arrived = F.current_timestamp()
+    copy = F.struct("created", "date", "resourceId", "countryCode", "duration", "counted")
+    return _usage_rows(events).withColumn("arrived", arrived).groupBy("eventId").agg(
+        F.min_by(copy, F.col("created")).alias("first"),
+        F.min("arrived").alias("first_arrival"),
+        F.max("arrived").alias("last_arrival"),
+    )
+
+
+def new_event_contributions(batch: DataFrame) -> DataFrame:
+    """Contributions of the events first seen in this batch."""
+    new = batch.where((F.col("first_arrival") == F.col("last_arrival")) & F.col("first.counted"))
+    return new.select(
+        F.col("first.date").alias("date"), F.col("first.resourceId").alias("resourceId"),
+        F.col("first.countryCode").alias("countryCode"), F.col("first.duration").alias("seconds"),
+        F.lit(1).cast("long").alias("events"),
+    )
+
+
 def usage_batch(batch: DataFrame, batch_id: int, state: str) -> None:
     """Store the batch's net seconds and events per (month, resource,
     country) under its batch id (replaced if the batch is re-run), then the
@@ -174,12 +202,25 @@ def current_zone_shares(spark: SparkSession, state: str, countries: DataFrame) -
 
 
 def start_usage(events: DataFrame, state: str, checkpoint: str,
-                available_now: bool = True) -> StreamingQuery:
-    writer = (
-        first_copy_contributions(events).writeStream
-        .foreachBatch(lambda df, bid: usage_batch(df, bid, state))
-        .option("checkpointLocation", checkpoint)
-    )
+                available_now: bool = True, out_of_order: bool = False) -> StreamingQuery:
+    """Keep usage shares current from a booking stream.
+
+    By default the stream is taken to arrive in landing order, so each
+    event's first arrival carries its earliest copy: a JVM streaming
+    aggregation finds first arrivals and only those contribute.  With
+    ``out_of_order=True`` an earlier copy arriving later replaces the
+    earlier contribution (a retraction), at the cost of a Python call per
+    event key (``applyInPandasWithState``).
+    """
+    if out_of_order:
+        stream = first_copy_contributions(events).writeStream
+    else:
+        stream = first_arrivals(events).writeStream.outputMode("update")
+
+    def fold(df: DataFrame, bid: int) -> None:
+        usage_batch(df if out_of_order else new_event_contributions(df), bid, state)
+
+    writer = stream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

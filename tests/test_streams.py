@@ -144,7 +144,8 @@ def test_usage_stream_retracts_when_an_earlier_copy_arrives_late(spark, scratch)
     ]
 
     def start():
-        return SB.start_usage(table_stream(spark, src, "bookings", R.BOOKING_SCHEMA, 1), state, ckpt)
+        return SB.start_usage(table_stream(spark, src, "bookings", R.BOOKING_SCHEMA, 1), state, ckpt,
+                              out_of_order=True)
 
     for n, rows in enumerate(late_first):
         _deliver(src, "bookings", rows, BOOKING_TYPES, n)

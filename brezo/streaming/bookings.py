@@ -38,16 +38,16 @@ def land_batch(batch: DataFrame, lake: str) -> None:
 
     Within the batch the latest copy of a pair wins; pairs already in the
     lake are skipped, reading only the arrival days present in the batch.
-    Nothing is dropped for arriving late.
+    Nothing is dropped for arriving late.  An empty batch writes nothing.
     """
     spark = batch.sparkSession
     landed = R.land_events(batch.select(*R.BOOKING_COLUMNS))
-    days = [r["ingest_date"] for r in landed.select("ingest_date").distinct().collect()]
-    if not days:
-        return
     stored = _read_or_none(spark, lake, LAKE_SCHEMA)
     if stored is not None:
-        known = stored.where(F.col("ingest_date").isin(days)).select("ingest_date", "eventId")
+        # The batch's arrival days (a few rows) are broadcast and joined on
+        # the lake's partition column, so only those days' folders are read.
+        days = landed.select("ingest_date").distinct()
+        known = stored.join(F.broadcast(days), "ingest_date").select("ingest_date", "eventId")
         landed = landed.join(known, ["ingest_date", "eventId"], "left_anti")
     landed.write.mode("append").partitionBy("ingest_date").json(lake)
 

@@ -43,33 +43,26 @@ def start_relay(spark: SparkSession, messages: DataFrame, sink: str, checkpoint:
 def index_batch(batch: DataFrame, table: str) -> None:
     """Store the batch's messages as documents, skipping ids already stored.
 
-    Only the stored rows of the same topic partitions and offset range can
-    collide, so the existing table is read with that filter (partition
-    pruning plus row-group skipping) before the anti-join.
+    Only stored rows of the same topic partitions and offset range can
+    collide.  The batch's per-partition offset bounds (one row per topic
+    partition) are broadcast and joined to the stored table on its
+    partition columns, so dynamic partition pruning reads only those
+    folders before the anti-join.
     """
     spark = batch.sparkSession
     docs = decode_records(batch, keep=("topic", "partition", "offset")).withColumn(
         "doc_id", document_id()
     ).dropDuplicates(["doc_id"])
-    bounds = (
-        batch.groupBy("topic", "partition")
-        .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        .collect()
-    )
-    if not bounds:
-        return
     try:
         stored = spark.read.parquet(table)
     except AnalysisException:
         stored = None
     if stored is not None:
-        window = F.lit(False)
-        for b in bounds:
-            window = window | (
-                (F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
-                & F.col("offset").between(b["lo"], b["hi"])
-            )
-        docs = docs.join(stored.where(window).select("doc_id"), "doc_id", "left_anti")
+        bounds = batch.groupBy("topic", "partition").agg(
+            F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+        near = stored.join(F.broadcast(bounds), ["topic", "partition"]).where(
+            F.col("offset").between(F.col("lo"), F.col("hi"))).select("doc_id")
+        docs = docs.join(near, "doc_id", "left_anti")
     (
         docs.select("doc_id", *CRASH_FIELDS, "topic", "partition", "offset")
         .write.mode("append").partitionBy("topic", "partition").parquet(table)

@@ -44,10 +44,12 @@ def land_batch(batch: DataFrame, lake: str) -> None:
     landed = R.land_events(batch.select(*R.BOOKING_COLUMNS))
     stored = _read_or_none(spark, lake, LAKE_SCHEMA)
     if stored is not None:
-        # The batch's arrival days (a few rows) are broadcast and joined on
-        # the lake's partition column, so only those days' folders are read.
-        days = landed.select("ingest_date").distinct()
-        known = stored.join(F.broadcast(days), "ingest_date").select("ingest_date", "eventId")
+        # The batch's arrival days are a few values: filtering the lake's
+        # partition column on them prunes every other day's folder.
+        days = [r["ingest_date"] for r in landed.select("ingest_date").distinct().collect()]
+        if not days:
+            return
+        known = stored.where(F.col("ingest_date").isin(days)).select("ingest_date", "eventId")
         landed = landed.join(known, ["ingest_date", "eventId"], "left_anti")
     landed.write.mode("append").partitionBy("ingest_date").json(lake)
 

@@ -44,10 +44,9 @@ def index_batch(batch: DataFrame, table: str) -> None:
     """Store the batch's messages as documents, skipping ids already stored.
 
     Only stored rows of the same topic partitions and offset range can
-    collide.  The batch's per-partition offset bounds (one row per topic
-    partition) are broadcast and joined to the stored table on its
-    partition columns, so dynamic partition pruning reads only those
-    folders before the anti-join.
+    collide.  The batch's per-partition offset bounds are a small summary
+    (one row per topic partition): they prune the stored table's folders
+    statically and are broadcast to bound the offsets before the anti-join.
     """
     spark = batch.sparkSession
     docs = decode_records(batch, keep=("topic", "partition", "offset")).withColumn(
@@ -59,8 +58,14 @@ def index_batch(batch: DataFrame, table: str) -> None:
         stored = None
     if stored is not None:
         bounds = batch.groupBy("topic", "partition").agg(
-            F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-        near = stored.join(F.broadcast(bounds), ["topic", "partition"]).where(
+            F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+        if not bounds:
+            return
+        folders = F.lit(False)
+        for b in bounds:
+            folders = folders | ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"]))
+        ranges = spark.createDataFrame(bounds, "topic string, partition int, lo long, hi long")
+        near = stored.where(folders).join(F.broadcast(ranges), ["topic", "partition"]).where(
             F.col("offset").between(F.col("lo"), F.col("hi"))).select("doc_id")
         docs = docs.join(near, "doc_id", "left_anti")
     (

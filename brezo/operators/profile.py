@@ -148,30 +148,36 @@ def describe_numeric(df: DataFrame, cols: list[str], with_nulls: bool = False,
     return out if with_nulls else out.drop("nulls")
 
 
-def histogram(df: DataFrame, col: str, bins: int = 20) -> DataFrame:
+def histogram(df: DataFrame, col: str, bins: int = 20, by: str | None = None) -> DataFrame:
     """Equal-width bins between the minimum and maximum; the maximum falls
     in the last bin; empty bins are kept with count 0; no rows when every
     value is equal.  The bounds are a two-number summary; counting is one
-    hash aggregate on the bin number."""
+    hash aggregate on the bin number (and the ``by`` group, e.g. a cluster,
+    whose histograms then share the global bins)."""
     spark = df.sparkSession
     x = F.col(col).cast("double")
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
+    keys = [by] if by else []
+    values = df.select(*keys, x.alias("x")).where(F.col("x").isNotNull())
     lo, hi = values.agg(F.min("x"), F.max("x")).first()
+    schema = ([f"{by} {df.schema[by].dataType.simpleString()}"] if by else []) + [
+        "bin int", "lower double", "upper double", "count bigint"]
     if lo is None or not hi > lo:
-        return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")
+        return spark.createDataFrame([], ", ".join(schema))
     width = (hi - lo) / bins
     idx = F.least(F.floor((F.col("x") - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
-    counts = values.groupBy(idx.alias("bin")).count()
-    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return grid.join(counts, "bin", "left").select(
-        "bin",
+    counts = values.groupBy(*keys, idx.alias("bin")).count()
+    every_bin = F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
+    grid = values.select(*keys).distinct().select(*keys, every_bin) if by else spark.range(1, bins + 1).select(
+        F.col("id").cast("int").alias("bin"))
+    return grid.join(counts, [*keys, "bin"], "left").select(
+        *keys, "bin",
         (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
         (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper"),
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
     )
 
 
-def density_curve(df: DataFrame, col: str, points: int = 100) -> DataFrame:
+def density_curve(df: DataFrame, col: str, points: int = 100, by: str | None = None) -> DataFrame:
     """Gaussian kernel density on an even grid from the minimum to the
     maximum, bandwidth s * n^(-1/5) (the sample deviation s).
 
@@ -179,25 +185,31 @@ def density_curve(df: DataFrame, col: str, points: int = 100) -> DataFrame:
     accumulates the kernel sum of every grid point at once (``points``
     sums per task, merged in the final aggregate), so rows are read once
     and no row is paired with another.  No rows when s is 0 or n < 2.
+    With ``by`` (e.g. a cluster) each group gets its own curve on the
+    shared grid and bandwidth, scaled by the group's size.
     """
     spark = df.sparkSession
     x = F.col(col).cast("double")
-    values = df.select(x.alias("x")).where(F.col("x").isNotNull())
+    keys = [by] if by else []
+    values = df.select(*keys, x.alias("x")).where(F.col("x").isNotNull())
     n, s, lo, hi = values.agg(
         F.count("*"), F.stddev_samp("x"), F.min("x"), F.max("x")
     ).first()
+    schema = ([f"{by} {df.schema[by].dataType.simpleString()}"] if by else []) + [
+        "point int", "x double", "density double"]
     if n < 2 or s is None or not s > 0:
-        return spark.createDataFrame([], "point int, x double, density double")
+        return spark.createDataFrame([], ", ".join(schema))
     h = s * n ** -0.2
     grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-    norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    sums = values.agg(*[
-        F.sum(F.exp(-0.5 * F.pow((F.lit(g) - F.col("x")) / F.lit(h), 2))).alias(f"k{i}")
-        for i, g in enumerate(grid)
-    ])
+    sums = values.groupBy(*keys).agg(
+        F.count("*").alias("__n"),
+        *[F.sum(F.exp(-0.5 * F.pow((F.lit(g) - F.col("x")) / F.lit(h), 2))).alias(f"k{i}")
+          for i, g in enumerate(grid)],
+    )
     stack = ", ".join(f"{i}, CAST({g!r} AS DOUBLE), k{i}" for i, g in enumerate(grid))
-    return sums.selectExpr(f"stack({points}, {stack}) as (point, x, k)").select(
-        F.col("point").cast("int"), "x", (F.col("k") * F.lit(norm)).alias("density")
+    norm = F.lit(1.0 / (h * math.sqrt(2 * math.pi))) / F.col("__n")
+    return sums.select(*keys, "__n", F.expr(f"stack({points}, {stack}) as (point, x, k)")).select(
+        *keys, F.col("point").cast("int"), "x", (F.col("k") * norm).alias("density")
     )
 
 

@@ -55,3 +55,17 @@ def test_exact_quantiles_match_sorting(spark, seed):
         h = p * (len(xs) - 1)
         lo, hi = int(np.floor(h)), int(np.ceil(h))
         assert got[("a", p)] == pytest.approx(xs[lo] + (h - lo) * (xs[hi] - xs[lo]))
+
+
+def test_histogram_and_density_per_group(spark):
+    df = spark.createDataFrame([("a", 0.0), ("a", 1.0), ("b", 10.0), ("b", 10.0), ("b", None)],
+                               "g string, v double")
+    rows = {(r["g"], r["bin"]): r["count"] for r in P.histogram(df, "v", bins=2, by="g").collect()}
+    assert rows == {("a", 1): 2, ("a", 2): 0, ("b", 1): 0, ("b", 2): 2}
+    whole = {r["point"]: r["density"] for r in P.density_curve(df, "v", points=5).collect()}
+    parts = {}
+    for r in P.density_curve(df, "v", points=5, by="g").collect():
+        parts.setdefault(r["point"], []).append((r["g"], r["density"]))
+    # Group curves weighted by group size add up to the whole curve.
+    for p, dens in whole.items():
+        assert sum((2 if g == "a" else 2) * d for g, d in parts[p]) / 4 == pytest.approx(dens)

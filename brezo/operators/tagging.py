@@ -23,13 +23,6 @@ from pyspark.sql import functions as F
 MAX_TAGS = 5000
 
 
-def _fold_table_counts(rows, key_len):
-    out = defaultdict(int)
-    for r in rows:
-        out[tuple(r[:key_len])] += r[key_len]
-    return out
-
-
 def cross_fit_tag(tokens: DataFrame, fold_col: str, decode_folds: list | None = None,
                   gamma: float = 0.1) -> DataFrame:
     """Tag every sentence of ``decode_folds`` with a model trained on all

@@ -99,7 +99,9 @@ def land_booking_events(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_work_dir(spark, "booking_lake")
     landed = R.land_events(_events(spark, data_dir))
     write_json_lines(landed, lake, partition_by=["ingest_date"])
-    return read_landed_lake(spark, lake)
+    stored = read_landed_lake(spark, lake)
+    acknowledgements(stored).write.mode("overwrite").parquet(f"{lake}-acks")
+    return stored
 
 
 def read_landed_lake(spark: SparkSession, lake: str) -> DataFrame:
@@ -113,8 +115,9 @@ def read_landed_lake(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def acknowledgements(landed: DataFrame) -> DataFrame:
-    """What the landing service answers for each stored event: its id."""
-    return landed.select(F.col("eventId").alias("ack"))
+    """What the landing service answers for each stored event: its id and
+    the arrival day it was filed under."""
+    return landed.select(F.col("eventId").alias("ack"), "ingest_date")
 
 
 def current_resources(spark: SparkSession, data_dir: str) -> DataFrame:

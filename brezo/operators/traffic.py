@@ -272,9 +272,11 @@ def join_on_timestamp(readings: DataFrame, weather: DataFrame,
 def timestamp_from_strings(date_text: F.Column, time_text: F.Column, fmt: str) -> F.Column:
     """Join date and time texts with a space and parse them with an explicit
     format into a local timestamp; text that does not fit gives null."""
-    return F.try_to_timestamp(F.concat_ws(" ", date_text, time_text), F.lit(fmt)).cast(
-        "timestamp_ntz"
-    )
+    text = F.concat_ws(" ", date_text, time_text)
+    # Parse zone-free, so no session time zone can shift a wall-clock time;
+    # the guarded branch only sees text that parses.
+    parses = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    return F.when(parses, F.to_timestamp_ntz(text, F.lit(fmt)))
 
 
 def add_weekday(ts: F.Column, first: str = "monday") -> F.Column:

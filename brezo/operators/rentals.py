@@ -124,6 +124,20 @@ def current_resources(registrations: DataFrame) -> DataFrame:
     )
 
 
+def current_users(registrations: DataFrame) -> DataFrame:
+    """Latest registration per user id: greatest ``created``; ties go to the
+    greatest email, then name, then age (nulls lowest)."""
+    order = F.struct("created", "email", "name", "age", "tenant")
+    cols = [c for c in USER_COLUMNS if c != "id"]
+    return (
+        registrations.where(F.col("id").isNotNull())
+        .groupBy("id")
+        .agg(F.max_by(F.struct(*cols), order).alias("r"))
+        .select("id", "r.*")
+        .select(*USER_COLUMNS)
+    )
+
+
 def _first_missing(required: list[str], types: dict[str, T.DataType]) -> F.Column:
     """Name of the first required field that is null or blank text."""
     expr = F.lit(None).cast("string")

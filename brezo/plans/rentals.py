@@ -163,3 +163,8 @@ def ingest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     valid.write.mode("append").parquet(f"{base}/users")
     rejects.write.mode("append").parquet(f"{base}/rejects")
     return spark.read.parquet(f"{base}/users")
+
+
+def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension: the latest registration of each user id."""
+    return R.current_users(read_table(spark, data_dir, "rental_users"))

@@ -20,10 +20,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="<module>.<function> in brezo.plans, e.g. traffic.jams_by_day")
     parser.add_argument("data_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("output", help="folder for the job's result (Parquet, replaced)")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     args = parser.parse_args(argv)
     module, _, function = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"brezo.plans.{module}"), function)
-    spark = SparkSession.builder.appName(f"brezo {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"brezo {args.job}")
+        .config("spark.ui.enabled", "true" if args.ui else "false")
+        .getOrCreate()
+    )
     job(spark, args.data_dir).write.mode("overwrite").parquet(args.output)
 
 

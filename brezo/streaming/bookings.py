@@ -1,10 +1,11 @@
 """Booking streams: continuous landing into the lake, and usage shares kept
 current as events arrive.
 
-Both sinks use ``foreachBatch`` with writes that are safe to repeat: a batch
-re-run after a failure finds its own rows already stored and adds nothing,
-and the per-batch state lives in tables in the shared folder, not in
-executor memory, so it survives lost executors and restarts.
+Both sinks use ``foreachBatch`` with writes that are safe to repeat: a
+landing batch re-run after a failure finds its own rows already stored and
+adds nothing, and a usage batch replaces the folder named after its batch
+id.  Per-event memory of the usage stream lives in Spark's streaming state
+store, checkpointed with the query, so restarts never count an event twice.
 """
 
 from __future__ import annotations
@@ -15,15 +16,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from brezo.operators import rentals as R
 from brezo.functions.time import instant, utc_month
+from brezo.operators import rentals as R
 from brezo.session import checked_broadcast
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None):
+def _read_lake_or_none(spark: SparkSession, lake: str) -> DataFrame | None:
     try:
-        reader = spark.read if schema is None else spark.read.schema(schema)
-        return reader.parquet(path) if schema is None else reader.json(path)
+        return spark.read.schema(LAKE_SCHEMA).json(lake)
     except AnalysisException:
         return None
 
@@ -42,7 +42,7 @@ def land_batch(batch: DataFrame, lake: str) -> None:
     """
     spark = batch.sparkSession
     landed = R.land_events(batch.select(*R.BOOKING_COLUMNS))
-    stored = _read_or_none(spark, lake, LAKE_SCHEMA)
+    stored = _read_lake_or_none(spark, lake)
     if stored is not None:
         # The batch's arrival days are a few values: filtering the lake's
         # partition column on them prunes every other day's folder.

@@ -151,3 +151,24 @@ def test_lemmatize_rules_and_exceptions(spark):
     rules = [("s", ""), ("es", "")]
     got = {r["word"]: r["lemma"] for r in SN.lemmatize(words, lemmas, rules, exceptions).collect()}
     assert got == {"dogs": "dog", "dog": "dog", "churches": "church", "geese": "goose", "xyz": None, "is": "be"}
+
+
+def test_cross_fitting_matches_per_fold_training(spark):
+    rng = np.random.default_rng(21)
+    words, tags = ["a", "b", "c", "d", "e", "f"], ["N", "V", "D", "P"]
+    rows = []
+    for sid in range(40):
+        n = int(rng.integers(1, 5))
+        rows.append((sid, " ".join(f"{rng.choice(words)}/{rng.choice(tags)}" for _ in range(n))))
+    sents = spark.createDataFrame(rows, "sent_id long, text string")
+    tokens = C.explode_tagged(sents).withColumn("fold", (C.F.col("sent_id") % 3).cast("int"))
+    got = {}
+    for r in TG.cross_fit_tag(tokens, "fold").collect():
+        got.setdefault(r["sent_id"], []).append((r["pos"], r["predicted"]))
+    parsed = {sid: [tuple(p.rsplit("/", 1)) for p in text.split()] for sid, text in rows}
+    for f in range(3):
+        train = [parsed[s] for s in parsed if s % 3 != f]
+        test_ids = sorted(s for s in parsed if s % 3 == f)
+        expected = _reference_hmm(train, [parsed[s] for s in test_ids])
+        for sid, exp in zip(test_ids, expected):
+            assert [p for _, p in sorted(got[sid])] == exp

@@ -8,7 +8,7 @@ from tests.helpers import assert_same, duck
 
 JOBS = [
     "parse_connections", "connection_label_counts", "zscore_connections",
-    "standard_scale_connections", "index_connection_labels", "split_connections",
+    "standard_scale_connections", "index_connection_labels", "split_connections", "one_hot_connections",
     "connection_correlations", "connection_feature_profile",
 ]
 

@@ -59,3 +59,10 @@ def test_undersample_keeps_subset(spark, sf001):
             assert r["count"] == full
         elif cap > 100:
             assert 0.8 * cap <= r["count"] <= 1.2 * cap
+
+
+def test_knn_matches_duckdb(spark, data_root):
+    from brezo.plans import intrusion
+
+    data_dir = f"{data_root}/sf0.01"
+    assert_same(intrusion.knn_connections(spark, data_dir), duck(data_dir, oracle.statement("knn_connections")))

@@ -1,4 +1,12 @@
 -- Shared CTEs for the post jobs (DuckDB): one text per distinct post.
 post_texts AS (
   SELECT DISTINCT Id, Texto AS text FROM posts WHERE Texto IS NOT NULL
+),
+post_tokens AS (
+  SELECT Id, regexp_extract_all(
+    array_to_string(list_transform(list_filter(range(1, len(c) + 1), lambda i: NOT (
+      i > 3 AND c[i] = c[i - 1] AND c[i] = c[i - 2] AND c[i] = c[i - 3])), lambda i: c[i]), ''),
+    'https?://\S+|@[\p{L}\p{N}_]+|#[\p{L}\p{N}_-]+|\p{Nd}+(?:[.,]\p{Nd}+)?|[\p{L}\p{N}_]+(?:[''-][\p{L}\p{N}_]+)*|\.\.\.|\S'
+  ) AS tokens
+  FROM (SELECT Id, string_split(lower(text), '') AS c FROM post_texts)
 )

@@ -1,6 +1 @@
-WITH t AS (
-  SELECT line_no, regexp_replace(line, '^\s+|\s+$', '', 'g') AS t FROM polarity_lexicon
-), p AS (
-  SELECT line_no, regexp_split_to_array(t, '\s+') AS parts FROM t WHERE t <> '' AND NOT starts_with(t, '#')
-)
-SELECT parts[1] AS word, arg_max(parts[2], line_no) AS polarity FROM p WHERE len(parts) = 2 GROUP BY parts[1]
+SELECT word, polarity FROM lexicon

@@ -7,7 +7,6 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from brezo.operators import crash as C
 from brezo.operators import rentals as R

@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 #: the arrays a task holds; one longer text makes a slice of its own.
 SLICE_CHARS = 250_000
 
+#: Rows that Spark sends to Python at once.  Spark's own 10,000 rows of whole
+#: texts make buffers of tens of megabytes, which are slow to hand over.
+BATCH_ROWS = 500
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def named(df: DataFrame, **columns: str | Column) -> DataFrame:
     """Only the given columns, under the names the operator uses inside.
@@ -50,8 +55,12 @@ def map_texts(
 
     ``make`` is called once in each task and returns the function, so caches
     and tokenizers are built there.  The function returns the result's columns
-    as a dict of arrays, or a record batch.
+    as a dict of arrays, or a record batch.  The session's Arrow batches are
+    lowered to ``BATCH_ROWS`` rows if they are larger.
     """
+    conf = df.sparkSession.conf
+    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        conf.set(_BATCH_SETTING, str(BATCH_ROWS))
     target = df.sparkSession.createDataFrame([], schema).schema if isinstance(schema, str) else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,12 @@ BATCH_ROWS = 500
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches to ``BATCH_ROWS`` rows if they are larger."""
+    if not 0 < int(spark.conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+
+
 def named(df: DataFrame, **columns: str | Column) -> DataFrame:
     """Only the given columns, under the names the operator uses inside.
 
@@ -55,12 +61,9 @@ def map_texts(
 
     ``make`` is called once in each task and returns the function, so caches
     and tokenizers are built there.  The function returns the result's columns
-    as a dict of arrays, or a record batch.  The session's Arrow batches are
-    lowered to ``BATCH_ROWS`` rows if they are larger.
+    as a dict of arrays, or a record batch.
     """
-    conf = df.sparkSession.conf
-    if not 0 < int(conf.get(_BATCH_SETTING)) <= BATCH_ROWS:
-        conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    limit_batches(df.sparkSession)
     target = df.sparkSession.createDataFrame([], schema).schema if isinstance(schema, str) else schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,10 +10,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brezo.llm import quality, tokens
-from brezo.session import read_table
+from brezo.llm import packing, quality, token_files, tokens
+from brezo.session import new_work_dir, read_table
 
 MAX_SEQUENCE = 1024
+#: The id that closes each document.
+END_ID = 2
 
 
 def _tokenizer(name: str) -> str:
@@ -33,3 +35,18 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document and the verdict of the compression rules."""
     return quality.quality_report(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every document piece in training sequences filled to the brim."""
+    return packing.pack_documents(
+        read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), MAX_SEQUENCE, END_ID
+    )
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every document's ids to bit-plane files and report the documents found in them."""
+    folder = new_work_dir(spark, "token-files")
+    documents = read_table(spark, data_dir, "documents")
+    token_files.write_token_files(documents, _tokenizer("word_bpe_49k.json"), folder, END_ID)
+    return token_files.read_token_files(spark, folder)

@@ -2,8 +2,8 @@
 
 Both classes use the fact that a byte-pair tokenizer first cuts a text into
 words and never merges across a cut.  Texts repeat their words, so each
-distinct word goes through the tokenizer once per task and its result is
-reused; the joined results equal the tokenizer's own output for the text.
+distinct word goes through the tokenizer once per Python worker and its
+result is reused; the joined results equal the tokenizer's own output for the text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
 from itertools import accumulate
 from operator import sub
 
@@ -23,8 +24,8 @@ from tokenizers import Tokenizer
 
 from brezo.llm.batches import map_texts, texts_or_empty
 
-#: Distinct words a task remembers; at the limit it starts afresh.
-CACHE_WORDS = 600_000
+#: Distinct words a Python worker remembers from task to task; at the limit it starts afresh.
+CACHE_WORDS = 1_000_000
 #: Longer words are rare and are not remembered.
 CACHE_CHARS = 64
 
@@ -63,6 +64,18 @@ def words(text: str) -> list[str]:
     return [first, *[" " + word for word in rest]] if first else [" " + word for word in rest]
 
 
+@lru_cache(maxsize=2)
+def token_ids(tokenizer_json: str) -> TokenIds:
+    """This Python worker's encoder, with what earlier tasks have learnt."""
+    return TokenIds(tokenizer_json)
+
+
+@lru_cache(maxsize=2)
+def prefix_counts(tokenizer_json: str) -> PrefixCounts:
+    """This Python worker's counter, with what earlier tasks have learnt."""
+    return PrefixCounts(tokenizer_json)
+
+
 class TokenIds:
     """Ids of whole texts as little-endian unsigned 32-bit integers."""
 

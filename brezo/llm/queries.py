@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brezo.llm import packing, quality, token_files, tokens
+from brezo.llm import near_duplicates, packing, quality, token_files, tokens
 from brezo.session import new_work_dir, read_table
 
 MAX_SEQUENCE = 1024
@@ -50,3 +50,8 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     token_files.write_token_files(documents, _tokenizer("word_bpe_49k.json"), folder, END_ID)
     return token_files.read_token_files(spark, folder)
+
+
+def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document, and which one of it to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))

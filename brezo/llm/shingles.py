@@ -90,7 +90,7 @@ def windows(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nda
 
 
 def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
-    """Each text's distinct shingles in ascending order.
+    """Each text's distinct shingles in ascending order, as 63-bit numbers.
 
     A text of fewer than ``size`` words has one shingle, the whole sequence; a
     text without words has none.
@@ -100,10 +100,10 @@ def shingle_sets(words: Words, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
     out = []
     for t, n in enumerate(words.count().tolist()):
         if n >= size:
-            out.append(np.unique(hashes[bounds[t] : bounds[t + 1]]))
+            out.append(np.unique(hashes[bounds[t] : bounds[t + 1]] >> np.uint64(1)))
         else:
             joined = n
             for word in words.hashes[words.first[t] : words.first[t + 1]].tolist():
                 joined = (joined * _BASE + word) % 2**64
-            out.append(mix(np.array([joined] if n else [], dtype=np.uint64)))
+            out.append(mix(np.array([joined] if n else [], dtype=np.uint64)) >> np.uint64(1))
     return out

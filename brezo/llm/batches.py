@@ -17,6 +17,8 @@ SLICE_CHARS = 250_000
 #: Rows that Spark sends to Python at once.  Spark's own 10,000 rows of whole
 #: texts make buffers of tens of megabytes, which are slow to hand over.
 BATCH_ROWS = 500
+#: The most a table may hold to be sent to every executor.
+BROADCAST_BYTES = 32_000_000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
@@ -26,6 +28,16 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
 
 
+def broadcast_if_small(df: DataFrame, row_bytes: Column) -> DataFrame:
+    """Mark ``df`` to be broadcast if its rows add up to at most ``BROADCAST_BYTES``.
+
+    Beyond that the join shuffles, as Spark plans it.  ``df`` should be stored,
+    since it is read once more for this.
+    """
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= BROADCAST_BYTES else df
+
+
 def named(df: DataFrame, **columns: str | Column) -> DataFrame:
     """Only the given columns, under the names the operator uses inside.
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brezo.llm import near_duplicates, packing, quality, token_files, tokens
+from brezo.llm import decontamination, line_dedup, main_text, near_duplicates, packing, quality, token_files, tokens
 from brezo.session import new_work_dir, read_table
 
 MAX_SEQUENCE = 1024
@@ -55,3 +55,20 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and which one of it to keep."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return main_text.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that much of its source repeats."""
+    return line_dedup.drop_boilerplate(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that repeat benchmark items, and which ones."""
+    return decontamination.contaminated_documents(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )

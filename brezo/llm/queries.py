@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brezo.llm import decontamination, line_dedup, main_text, near_duplicates, packing, quality, token_files, tokens
+from brezo.llm import decontamination, line_dedup, main_text, near_duplicates, packing, personal_data, quality, token_files, tokens
 from brezo.session import new_work_dir, read_table
 
 MAX_SEQUENCE = 1024
@@ -18,14 +18,14 @@ MAX_SEQUENCE = 1024
 END_ID = 2
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds one training sequence."""
     counts = tokens.prefix_token_counts(
-        read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json")
+        read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json")
     )
     return counts.select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_SEQUENCE).alias("over_limit")
@@ -40,7 +40,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document piece in training sequences filled to the brim."""
     return packing.pack_documents(
-        read_table(spark, data_dir, "documents"), _tokenizer("byte_bpe_50k.json"), MAX_SEQUENCE, END_ID
+        read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), MAX_SEQUENCE, END_ID
     )
 
 
@@ -48,7 +48,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every document's ids to bit-plane files and report the documents found in them."""
     folder = new_work_dir(spark, "token-files")
     documents = read_table(spark, data_dir, "documents")
-    token_files.write_token_files(documents, _tokenizer("word_bpe_49k.json"), folder, END_ID)
+    token_files.write_token_files(documents, tokenizer_path("word_bpe_49k.json"), folder, END_ID)
     return token_files.read_token_files(spark, folder)
 
 
@@ -72,3 +72,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contaminated_documents(
         read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data, and the words that give it away."""
+    found = personal_data.personal_data(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone",
+        F.sha2(personal_data.span_list("base"), 256).alias("base_sha256"),
+        personal_data.span_list("spans").alias("spans"),
+    )

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brezo.llm import decontamination, line_dedup, main_text, near_duplicates, packing, personal_data, quality, token_files, tokens
+from brezo.llm import decontamination, line_dedup, main_text, near_duplicates, packing, personal_data, quality, repeated_text, token_files, tokens
 from brezo.session import new_work_dir, read_table
 
 MAX_SEQUENCE = 1024
@@ -82,3 +82,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(personal_data.span_list("base"), 256).alias("base_sha256"),
         personal_data.span_list("spans").alias("spans"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is text of 400 bytes or more that occurs elsewhere too."""
+    found = repeated_text.remove_repeated_text(read_table(spark, data_dir, "documents"), 400)
+    sizes = F.transform("removed", lambda run: run["end"] - run["start"])
+    return found.select(
+        "doc_id", "n_bytes", F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -36,6 +36,14 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` bytes."""
+    values = _BYTE_VALUES[data] * _powers(_BASE, len(data))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
+    n = len(data) - size + 1
+    return mix((total[size:] - total[:n]) * _powers(_BASE_INVERSE, n))
+
+
 @dataclass
 class Words:
     """Words of consecutive texts: text ``t`` has words ``first[t]`` to ``first[t + 1]``."""

@@ -41,7 +41,7 @@ def date_of_utc_text(text: Column) -> Column:
 def int_text(text: Column) -> Column:
     """Trimmed text as an integer, or null when it is not a whole number."""
     t = F.trim(text)
-    return F.when(t.rlike(r"^[+-]?[0-9]{1,9}$"), t.try_cast("int"))
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int"))
 
 
 def date_from_parts(year: Column, month: Column, day: Column) -> Column:

@@ -133,7 +133,7 @@ def categories(train: DataFrame, col: str) -> list[str]:
 def one_hot(col: str, cats: list[str]) -> F.Column:
     """Indicator vector over ``cats`` without the first category; the first
     category and unseen values give all zeros."""
-    return F.array(*[(F.col(col) == F.lit(c)).cast("double") for c in cats[1:]])
+    return F.array(*[(F.col(col) == F.lit(c)).cast("double") for c in cats[1:]]).cast("array<double>")
 
 
 # ---------------------------------------------------------------- sampling

@@ -30,6 +30,19 @@ ENVELOPE_SCHEMA = T.StructType(
 )
 
 
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_object(text: F.Column, kind: T.DataType) -> F.Column:
+    """The value if ``text`` is exactly one JSON object, else null.
+
+    Read as the content of an array, text after the object or a second object
+    no longer goes unnoticed.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(kind), STRICT)
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
+
+
 def decode_records(messages: DataFrame,
                    keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """Parse each message value against the declared nine text fields.
@@ -39,7 +52,7 @@ def decode_records(messages: DataFrame,
     gives nulls in all nine fields (the row itself is kept).
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(text, CRASH_SCHEMA, {"mode": "PERMISSIVE"})
+    parsed = _only_object(text, CRASH_SCHEMA)
     return messages.select(*keep, parsed.alias("r")).select(
         *keep, *[F.col(f"r.{n}").alias(n) for n in CRASH_FIELDS]
     )
@@ -48,7 +61,7 @@ def decode_records(messages: DataFrame,
 def malformed_messages(messages: DataFrame) -> DataFrame:
     """Messages whose value is not one JSON object: the rejects output."""
     text = F.col("value").cast("string")
-    as_map = F.from_json(text, T.MapType(T.StringType(), T.StringType()), {"mode": "PERMISSIVE"})
+    as_map = _only_object(text, T.MapType(T.StringType(), T.StringType()))
     return messages.where(as_map.isNull()).select(
         "topic", "partition", "offset", text.alias("raw_value")
     )

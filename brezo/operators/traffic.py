@@ -234,7 +234,7 @@ def street_id_edges(raw: DataFrame, k: int = 10) -> DataFrame:
 
     t = F.trim(F.col("id"))
     ids = raw.select(
-        F.when(t.rlike(r"^[+-]?[0-9]{1,18}$"), t.try_cast("bigint")).alias("street_id")
+        F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint")).alias("street_id")
     ).where(F.col("street_id").isNotNull()).distinct()
     first = ids.orderBy("street_id").limit(k).withColumn("side", F.lit("first"))
     last = ids.orderBy(F.col("street_id").desc()).limit(k).withColumn("side", F.lit("last"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +28,10 @@ def scan_json_tree(
         .option("mode", "PERMISSIVE")
         .json(root)
     )
+    # Only folders below the root count, not those the lake itself lies in.
+    above = quote(urlsplit(root).path.rstrip("/"))
     path = F.col("_metadata.file_path")
+    path = F.substring(path, F.locate(above, path) + len(above), F.length(path))
     keep = F.lit(True)
     for d in exclude_dirs:
         keep = keep & ~path.contains(f"/{d}/")

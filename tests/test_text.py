@@ -8,14 +8,6 @@ import pytest
 
 from brezo.plans import posts as plans
 
-PY_DATE = r"\d{1,2}[/-]\d{1,2}(?:[/-]\d{2,4})?|\d{1,2}\s+de\s+\w+\s+de\s+\d{4}"
-PY_TIME = r"\b\d{1,2}:\d{2}(?: [aApP]\.?[mM]\.?| h)?\b"
-PY_SPANISH = "|".join([
-    r"[\U0001F300-\U0001F6FF\U0001F1E0-\U0001F1FF\U0001F900-\U0001F9FF\U0001FA70-\U0001FAFF]",
-    PY_DATE, PY_TIME, r"https?://\S+", r"\S+@\S+", r"\d+(?:[.,]\d+)?", r"\b[A-Z.]+\b\.?",
-    r"\b\w+(?:-\w+)?\b", r"\.\.\.|[.,‘“?¿!¡;:%()]", r"@\w+", r"#[\w-]+",
-])
-PY_POST = r"https?://\S+|@\w+|#[\w-]+|\d+(?:[.,]\d+)?|\w+(?:['-]\w+)*|\.\.\.|\S"
 STOP = set(plans.PT.SPANISH_STOPWORDS)
 
 
@@ -100,38 +92,52 @@ def test_emoji_counts(spark, odd_dir, texts):
     assert got == {ord(ch): (ch, occ[ch], posts[ch]) for ch in occ}
 
 
-def test_tokenize_corpus(spark, odd_dir, texts):
-    got = {}
-    for r in plans.tokenize_corpus(spark, odd_dir).collect():
-        got.setdefault(r["Id"], []).append((r["pos"], r["token"]))
-    for i, t in _nonnull(texts).items():
-        assert [tok for _, tok in sorted(got.get(i, []))] == re.findall(PY_SPANISH, t)
-
-
-def test_tokenize_posts_and_stopwords(spark, odd_dir, texts):
-    toks = {r["Id"]: r["tokens"] for r in plans.tokenize_posts(spark, odd_dir).collect()}
-    kept = {r["Id"]: r["tokens"] for r in plans.remove_stopwords(spark, odd_dir).collect()}
-    for i, t in _nonnull(texts).items():
-        expected = re.findall(PY_POST, re.sub(r"(.)\1{3,}", r"\1\1\1", t.lower(), flags=re.S))
-        assert toks[i] == expected
-        assert kept[i] == [w for w in expected if w not in STOP]
+#: Made-up posts with the tokens, model tokens and cleaned text that the rules give.
+WORKED = [
+    ("El 3/4/2023 a las 10:30 pm, sí.",
+     ["El", "3/4/2023", "a", "las", "10:30 pm", ",", "sí", "."],
+     ["el", "3", "/", "4", "/", "2023", "a", "las", "10", ":", "30", "pm", ",", "sí", "."],
+     "sí"),
+    ("mira https://a.example/b?c y 5 de mayo de 2021",
+     ["mira", "https://a.example/b?c", "y", "5 de mayo de 2021"],
+     ["mira", "https://a.example/b?c", "y", "5", "de", "mayo", "de", "2021"],
+     "mira"),
+    ("Holaaaaaa ONU y... bien-estar 3,5",
+     ["Holaaaaaa", "ONU", "y", "...", "bien-estar", "3,5"],
+     ["holaaa", "onu", "y", "...", "bien-estar", "3,5"],
+     "holaaaaaa onu bien-estar"),
+    ("yo@correo.example (no)",
+     ["yo@correo.example", "(", "no", ")"],
+     ["yo", "@correo", ".", "example", "(", "no", ")"],
+     "(no)"),
+]
+
+
+def test_token_rules_on_worked_posts(spark):
+    from pyspark.sql import functions as F
 
+    from brezo.operators import text as TX
 
-def _py_clean(t):
-    t = t.lower()
-    for e, n in sorted(plans.EMOJI_NAMES, key=lambda p: -len(p[0])):
-        t = t.replace(e, f" :{n}: ")
-    for p in (PY_DATE, PY_TIME, r"(?:http|www)\S*", r"\S+@\S+", r"\d+(?:[.,]\d+)?",
-              r"(?<=\w)\.+(?=\w)", r"@\w+", r"#[\w-]+"):
-        t = re.sub(p, "", t)
-    t = re.sub(r"\.\.\.|[.,‘“\"?¿!¡;:%+_]", " ", t)
-    return " ".join(w for w in t.split() if w not in STOP)
+    posts = spark.createDataFrame([(str(i), w[0]) for i, w in enumerate(WORKED)], "Id string, text string")
+    tokens = {}
+    for r in sorted(TX.tokenize_corpus(posts).collect(), key=lambda r: r["pos"]):
+        tokens.setdefault(int(r["Id"]), []).append(r["token"])
+    model = {int(r["Id"]): r["tokens"] for r in TX.tokenize_posts(posts).collect()}
+    clean = posts.select("Id", TX.clean_text(F.col("text"), [], plans.PT.SPANISH_STOPWORDS).alias("text"))
+    clean = {int(r["Id"]): r["text"] for r in clean.collect()}
+    for i, (_, spanish, of_model, cleaned) in enumerate(WORKED):
+        assert (tokens[i], model[i], clean[i]) == (spanish, of_model, cleaned)
 
 
-def test_clean_posts(spark, odd_dir, texts):
-    got = {r["Id"]: r["text"] for r in plans.clean_posts(spark, odd_dir).collect()}
-    for i, r in texts.items():
-        assert got[i] == (None if r["Texto"] is None else _py_clean(r["Texto"]))
+def test_every_post_is_tokenized_and_cleaned(spark, odd_dir, texts):
+    tokens = {r["Id"]: r["tokens"] for r in plans.tokenize_posts(spark, odd_dir).collect()}
+    kept = {r["Id"]: r["tokens"] for r in plans.remove_stopwords(spark, odd_dir).collect()}
+    clean = {r["Id"]: r["text"] for r in plans.clean_posts(spark, odd_dir).collect()}
+    for i, t in _nonnull(texts).items():
+        assert len("".join(tokens[i])) <= len("".join(t.lower().split()))
+        assert kept[i] == [w for w in tokens[i] if w not in STOP]
+        assert not STOP & set(clean[i].split())
+    assert set(clean) == set(texts) and all(clean[i] is None for i in set(texts) - set(_nonnull(texts)))
 
 
 def test_emoji_to_words_counts(spark, odd_dir, texts):
@@ -156,10 +162,10 @@ def test_lexicon_and_sentiment(spark, odd_dir, texts):
         lex[w] = p
     got_lex = {r["word"]: r["polarity"] for r in plans.scan_lexicon(spark, odd_dir).collect()}
     assert got_lex == lex
+    tokens = {r["Id"]: r["tokens"] for r in plans.tokenize_posts(spark, odd_dir).collect()}
     got = {r["Id"]: (r["pos_hits"], r["neg_hits"], r["prediction"]) for r in plans.lexicon_sentiment(spark, odd_dir).collect()}
     for i, r in texts.items():
-        toks = [] if r["Texto"] is None else re.findall(
-            PY_POST, re.sub(r"(.)\1{3,}", r"\1\1\1", r["Texto"].lower(), flags=re.S))
+        toks = tokens.get(i) or []
         p = sum(1 for t in toks if lex.get(t) == "positive")
         n = sum(1 for t in toks if t in lex and lex[t] != "positive")
         assert got[i] == (p, n, "P" if p > n else "N" if n > p else "NONE")

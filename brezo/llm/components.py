@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
         larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        larger = materialize(larger.distinct())
+        larger = larger.distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
         smaller = larger.join(least, "a").filter("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         links = materialize(smaller.union(least.select("a", F.col("least").alias("b"))).distinct())

@@ -12,7 +12,9 @@ alike share over half of their sketches but for a chance below 1 in 10,000
    documents share brings no two of them together.
 3. The sketch of a pair's union estimates its similarity, which drops most
    false pairs; the full sets decide the rest.
-4. Connected components of the confirmed links are the groups.
+4. Texts that this leaves unsettled, such as many copies of one text with a few
+   changes each, get inverted lists over their whole sets.
+5. Connected components of the confirmed links are the groups.
 """
 
 from __future__ import annotations
@@ -60,23 +62,41 @@ def _sketches(docs: DataFrame) -> DataFrame:
     )
 
 
-def _lists(nodes: DataFrame) -> DataFrame:
-    """Inverted lists over each node's rarest sketch values: ``value, node, weight``.
+def _lists(sets: DataFrame) -> DataFrame:
+    """Inverted lists over each node's rarest values: ``value, node, weight``.
 
-    ``weight`` is higher the more widely a node's values are shared, as they are
-    for the text that others were copied from.
+    ``sets`` has ``node``, ``values`` and ``needed``, how many values it must
+    share with another to be linked.  ``weight`` is higher the more widely a
+    node's values are shared, as they are for the text that others were copied
+    from.
     """
-    postings = nodes.select("node", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    postings = sets.select("node", "needed", F.explode("values").alias("value"))
     often = postings.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
     shared = postings.join(often, "value").groupBy("node").agg(
-        F.first("size").alias("size"), F.sum("n").alias("weight"),
+        F.first("needed").alias("needed"), F.sum("n").alias("weight"),
         F.sort_array(F.collect_list(F.struct("n", "value"))).alias("values"),
     )
-    rarest = F.slice("values", 1, F.size("values") - F.ceil(F.col("size") / 2).cast("int") + 1)
-    shared = shared.filter(F.size("values") >= F.ceil(F.col("size") / 2))
+    shared = shared.filter(F.size("values") >= F.col("needed"))
+    rarest = F.slice("values", 1, F.size("values") - F.col("needed") + 1)
     return shared.select("node", "weight", F.explode(rarest).alias("v")).select("v.value", "node", "weight")
 
 
+def _exact_lists(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The inverted lists of whole sets for the nodes of ``lists``.
+
+    Sets of sizes m and n that are ``percent`` percent alike share at least
+    ``(m + n) * percent / (100 + percent)`` shingles.  A node is held to the
+    smallest set in its lists that is large enough to be linked with it.  So texts with many changes of their own,
+    which a few sketch values cannot tell from each other, meet no more.
+    """
+    sized = lists.select("value", "node").join(sets.select("node", F.size("shingles").alias("size")), "node")
+    met = sized.join(sized.groupBy("value").agg(F.collect_set("size").alias("sizes")), "value")
+    similar = F.filter("sizes", lambda other: 100 * other >= percent * F.col("size"))
+    smallest = met.groupBy("node").agg(F.min(F.array_min(similar)).alias("smallest"))
+    needed = F.ceil((F.size("shingles") + F.col("smallest")) * percent / (100 + percent)).cast("int")
+    return _lists(sets.join(smallest, "node").select("node", F.col("shingles").alias("values"), needed.alias("needed")))
+
+
 def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``a, b, similarity, linked`` for each pair; a pair dropped by its estimate has an upper bound."""
     sketch = sets.select("node", F.slice("shingles", 1, SKETCH).alias("sketch"))
@@ -96,40 +116,71 @@ def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return materialize(exact.union(dropped))
 
 
-def _links(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links that connect all nodes that any links connect.
+def _open(lists: DataFrame, roots: DataFrame) -> DataFrame:
+    """``lists`` with each node's root, without those whose nodes are all connected."""
+    rooted = lists.join(roots, "node", "left")
+    rooted = rooted.select("value", "node", "weight", F.coalesce("root", "node").alias("root"))
+    several = rooted.groupBy("value").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    return rooted.join(several.select("value"), "value")
+
+
+def _unsettled(lists: DataFrame, hubs: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """What may add links to ``lists`` once they are compared with their ``hubs``.
+
+    Distance (1 - similarity) obeys the triangle inequality.  So a node linked
+    with a hub can only add something through a node that is not, and only if
+    their distances from the hub differ by little enough.
+    """
+    known = compared.select("a", "b", "linked", (1 - F.col("similarity")).alias("distance"))
+    known = known.toDF("hub", "node", "linked", "distance").union(known.select("b", "a", "linked", "distance"))
+    rest = lists.join(hubs.withColumnRenamed("hub", "node"), ["value", "node"], "left_anti")
+    rest = rest.join(hubs, "value").join(known, ["hub", "node"], "left")
+    nearest = rest.filter("not linked").groupBy("value", "hub").agg(F.min("distance").alias("nearest"))
+    rest = rest.join(nearest, ["value", "hub"], "left")
+    near = F.col("distance") >= F.col("nearest") - (1 - percent / 100)
+    settled = F.coalesce(F.col("linked"), F.lit(False)) & ~F.coalesce(near, F.lit(False))
+    rest = rest.groupBy("value", "node", "weight").agg(F.bool_or(settled).alias("settled"))
+    return rest.filter("not settled").drop("settled")
+
+
+def _hubs(lists: DataFrame, number: int) -> DataFrame:
+    """``value, hub, hub_root``: the nodes that each list is compared with next.
+
+    They are the nodes with the most widely shared values, ``number`` of the
+    list's largest connected part, which draw in what it still lacks, and as
+    many of the others.
+    """
+    parts = lists.groupBy("value", "root").agg(F.count("*").alias("n")).filter("n > 1")
+    main = parts.groupBy("value").agg(F.max_by("root", F.struct("n", "root")).alias("main"))
+    sides = lists.join(main, "value", "left").withColumn("side", F.col("root").eqNullSafe(F.col("main")))
+    order = Window.partitionBy("value", "side").orderBy(F.desc("weight"), "node")
+    top = sides.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= number)
+    return materialize(top.select("value", F.col("node").alias("hub"), F.col("root").alias("hub_root")))
+
+
+def _connected(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node, root`` of all nodes that links connect, but for the roots.
 
-    Each round compares the nodes of a list with its hubs, the nodes with the
-    most widely shared values, and drops from it what needs no more comparing.
-    One hub settles a list of copies of one text; a list that is not settled
-    gets ``MORE_HUBS`` times as many hubs in the next round.
+    Each round compares the nodes of a list with its hubs, unless they are
+    connected already, and drops from it what needs no more comparing.  One hub
+    settles a list of copies of one text.  What is left then is listed anew by
+    whole sets, with ``MORE_HUBS`` times as many hubs in each further round.
     """
-    found, apart, hubs = None, 1 - percent / 100, 1
+    lists, roots, number = lists.withColumn("root", F.col("node")), None, 1
     while True:
-        order = Window.partitionBy("value").orderBy(F.desc("weight"), "node")
-        top = lists.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= hubs)
-        top = top.select("value", F.col("node").alias("hub"), "rank")
-        spokes = lists.join(top.drop("rank"), "value").filter("node <> hub")
+        hubs = _hubs(lists, number)
+        spokes = lists.join(hubs, "value").filter("root <> hub_root")
         pairs = spokes.select(F.greatest("node", "hub").alias("b"), F.least("node", "hub").alias("a")).distinct()
         compared = _compare(pairs, sets, percent)
         links = compared.filter("linked").select("a", "b")
-        found = found.union(links) if found else links
-        # Distance (1 - similarity) obeys the triangle inequality.  So a node
-        # linked with a hub can only add something through a node that is not,
-        # and only if their distances from the hub differ by little enough.
-        known = compared.select("a", "b", "linked", (1 - F.col("similarity")).alias("distance"))
-        known = known.toDF("hub", "node", "linked", "distance").union(known.select("b", "a", "linked", "distance"))
-        others = lists.join(top.select("value", F.col("hub").alias("node"), "rank"), ["value", "node"], "left_anti")
-        rest = others.join(top.drop("rank"), "value").join(known, ["hub", "node"])
-        nearest = rest.filter("not linked").groupBy("value", "hub").agg(F.min("distance").alias("nearest"))
-        rest = rest.join(nearest, ["value", "hub"], "left")
-        settled = F.col("linked") & (F.col("nearest").isNull() | (F.col("distance") < F.col("nearest") - apart))
-        rest = rest.groupBy("value", "node", "weight").agg(F.bool_or(settled).alias("settled")).filter("not settled")
-        several = rest.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1").select("value")
-        lists = materialize(rest.drop("settled").join(several, "value"))
+        roots = connected_components(roots.toDF("a", "b").union(links) if roots else links)
+        rest = _unsettled(lists, hubs.select("value", "hub"), compared, percent)
+        lists = materialize(_open(rest, roots))
+        if number == 1 and not lists.isEmpty():
+            lists = materialize(_open(_exact_lists(lists, sets, percent), roots))
         if lists.isEmpty():
-            return found
-        hubs *= MORE_HUBS
+            return roots
+        number *= MORE_HUBS
 
 
 def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
@@ -139,7 +190,8 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFr
     nodes = sketches.filter("fingerprint is not null").groupBy("fingerprint").agg(
         F.min("doc_id").alias("least_id"), F.min(F.struct(*ROW)).alias("row"), F.first("sketch").alias("sketch"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
-    lists = materialize(_lists(nodes))
+    half = F.ceil(F.size("sketch") / 2).cast("int")
+    lists = materialize(_lists(nodes.select("node", F.col("sketch").alias("values"), half.alias("needed"))))
 
     listed = nodes.join(lists.select("node").distinct(), "node").select("node", "row.*")
     wanted = rows.join(listed.select(*ROW), ROW, "left_semi")
@@ -153,7 +205,7 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFr
     )
     sets = materialize(sets.join(listed, ROW).dropDuplicates(["node"]).select("node", "shingles"))
 
-    roots = connected_components(_links(lists, sets, percent))
+    roots = _connected(lists, sets, percent)
     member = nodes.select("fingerprint", "node", "least_id").join(roots, "node", "left")
     member = member.withColumn("root", F.coalesce("root", "node"))
     least = member.groupBy("root").agg(F.min("least_id").alias("component_id"))

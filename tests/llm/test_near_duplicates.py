@@ -45,13 +45,19 @@ def test_groups_equal_comparing_all_pairs(spark):
             for _ in range(pick.choice([0, 1, 2, 4])):
                 copy[pick.randrange(len(copy))] = word()
             texts.append(" ".join(copy))
+    original = [word() for _ in range(150)]
+    for _ in range(150):  # most of these are close to each other, but not close enough
+        copy = list(original)
+        for _ in range(pick.randint(1, 9)):
+            copy[pick.randrange(len(copy))] = word()
+        texts.append(" ".join(copy))
     texts += [" ".join([word() for _ in range(40)] + passage + [word() for _ in range(40)]) for _ in range(60)]
     pick.shuffle(texts)
     sets = [shingles(t) for t in texts]
     links = [(i, j) for i in range(len(sets)) for j in range(i)
              if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
     expected = roots_of(range(len(texts)), links)
-    assert len(set(expected.values())) < len(texts) - 50
+    assert len(set(expected.values())) < len(texts) - 100
 
     docs = spark.createDataFrame([(i, t, 0, "x") for i, t in enumerate(texts)], "doc_id int, text string, node int, value string")
     rows = near_duplicates.near_duplicate_groups(docs).collect()

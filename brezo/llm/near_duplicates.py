@@ -176,7 +176,7 @@ def _connected(lists: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         roots = connected_components(roots.toDF("a", "b").union(links) if roots else links)
         rest = _unsettled(lists, hubs.select("value", "hub"), compared, percent)
         lists = materialize(_open(rest, roots))
-        if number == 1 and not lists.isEmpty():
+        if not lists.isEmpty():
             lists = materialize(_open(_exact_lists(lists, sets, percent), roots))
         if lists.isEmpty():
             return roots

@@ -115,3 +115,25 @@ def reduce_tagset(tokens: DataFrame) -> DataFrame:
     n = F.length("tag")
     keep = (n == 1) | ((n == 2) & ~F.substring("tag", 1, 1).isin("v", "F"))
     return tokens.where(keep & (F.col("word") != "*0*")).select("word", "tag").distinct()
+
+
+def lemmatize_tokens(tokens: DataFrame, lemmas: DataFrame, irregular: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each token with the lower-case dictionary form of its word, or null.
+
+    The first candidate found in ``lemmas`` wins: the word itself, the lemma of
+    an irregular form (smallest ``line_no``), the word with one ending replaced
+    (smallest ``rule_no``).  Case is ignored.
+    """
+    forms = tokens.select(F.lower("word").alias("form")).where("form is not null").distinct()
+    itself = forms.select("form", F.col("form").alias("lemma"), F.lit(0).alias("kind"), F.lit(0).cast("long").alias("no"))
+    listed = irregular.select(F.lower("form").alias("form"), F.lower("lemma").alias("lemma"),
+                              F.lit(1).alias("kind"), F.col("line_no").cast("long").alias("no"))
+    endings = forms.select("form", F.explode(F.sequence(F.lit(0), F.length("form"))).alias("stem"))
+    endings = endings.withColumn("suffix", F.expr("substring(form, stem + 1)"))
+    replaced = endings.join(rules.withColumn("suffix", F.lower("suffix")), "suffix").select(
+        "form", F.concat(F.expr("substring(form, 1, stem)"), F.lower("replacement")).alias("lemma"),
+        F.lit(2).alias("kind"), F.col("rule_no").cast("long").alias("no"))
+    candidates = itself.union(listed.join(forms, "form", "left_semi")).union(replaced)
+    known = candidates.join(lemmas.select(F.lower("lemma").alias("lemma")), "lemma", "left_semi")
+    best = known.groupBy("form").agg(F.min_by("lemma", F.struct("kind", "no")).alias("lemma"))
+    return tokens.withColumn("form", F.lower("word")).join(best, "form", "left").drop("form")

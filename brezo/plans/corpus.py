@@ -98,3 +98,9 @@ def trigram_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     _write_report(spark, "trigram_tagger_accuracy",
                   {"tokens": acc["tokens"], "accuracy": acc["accuracy"], "lambdas": model["lambdas"]})
     return tagged
+
+
+def lemmatize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary base form of every corpus word, so that inflected forms count as one."""
+    tables = [read_table(spark, data_dir, name) for name in ("lemmas", "irregular_forms", "suffix_rules")]
+    return C.lemmatize_tokens(_tokens(spark, data_dir), *tables).select("sent_id", "pos", "word", "lemma")

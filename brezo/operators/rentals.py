@@ -90,12 +90,12 @@ def land_events(events: DataFrame) -> DataFrame:
 
 
 def day_resource_counts(events: DataFrame, day: str) -> DataFrame:
-    """Distinct events per resource among the events landed on ``day``.
+    """Distinct events per resource among the events landed on ``day`` (``yyyy-MM-dd``).
 
-    The partition filter on ``created`` is pushed to the scan; a null
-    resourceId forms its own row.
+    The stamp's leading text is its date, a filter that the scan itself applies;
+    a null resourceId forms its own row.
     """
-    landed = events.where(date_of_utc_text(F.col("created")) == F.lit(day).cast("date"))
+    landed = events.where(F.col("created").startswith(day))
     return landed.groupBy("resourceId").agg(
         F.count_distinct("eventId").alias("events")
     )

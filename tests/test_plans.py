@@ -34,7 +34,7 @@ def test_event_scan_is_pruned(spark, tiny):
 
 def test_landing_day_filter_reaches_scan(spark, tiny):
     plan = _plan(rentals.day_resource_counts(spark, tiny))
-    assert "PushedFilters: [IsNotNull(created)" in plan or "IsNotNull(created)" in plan
+    assert "StringStartsWith(created," in plan
 
 
 def test_windows_are_partitioned(spark, tiny):

@@ -1,3 +1,5 @@
+import random
+
 from brezo.llm import line_dedup
 
 
@@ -12,6 +14,22 @@ def test_drops_lines_that_much_of_a_host_repeats(spark):
     texts = {r.doc_id: r.text for r in result.collect()}
     assert len(texts) == len(rows)
     for i, before, source, _ in rows:
-        expected = f"  text {i}\n\nline {i // 2}" if i < 40 else before
+        expected = f"  text {i}\n\nline {i // 2}" if i < 40 else f"text {i - 200}" if source == "small" else before
         assert texts[i] == expected
     assert line_dedup.drop_boilerplate(docs.limit(0)).count() == 0
+
+
+def test_counts_changed_copies_once_on_hosts_of_any_size(spark):
+    pick = random.Random(4)
+    word = lambda: "".join(pick.choices("abcdefgh", k=5))
+    line = lambda n: " ".join(word() for _ in range(n))
+    menu = "Home | About | Contact"
+    rows = [(i, f"{menu}\n{line(50)}\n{line(40)}", "site") for i in range(19)]
+    original = [line(40) for _ in range(8)]
+    for i in range(100, 160):
+        copy = list(original)
+        copy[i % 8] = " ".join([word(), *copy[i % 8].split()[1:]])
+        rows.append((i, "\n".join([menu, *copy]), "site"))
+    texts = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(
+        spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
+    assert texts == {i: text.removeprefix(menu + "\n") for i, text, _ in rows}

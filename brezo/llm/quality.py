@@ -18,7 +18,7 @@ from brezo.llm.shingles import SHINGLE_WORDS, mix, windows, words_of
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 
-#: Bytes in a chunk; a text's last piece is judged only if it fills one.
+#: Bytes in a chunk; the last one ends where the text does and may overlap the one before.
 CHUNK_BYTES = 8192
 #: (shorter than so many bytes, least ratio, greatest ratio) of plain to compressed size.
 BANDS = [
@@ -28,16 +28,26 @@ BANDS = [
     (16384, 1.5, 4.0),
     (float("inf"), 1.6, 5.0),
 ]
-#: The share of full chunks that may lie outside their band.
-MAX_BAD_CHUNKS = 0.5
+#: The share of chunks that may shrink more than their band allows, as tables in good texts do.
+#: None may shrink less: no chunk of prose comes near the ratio of encoded text.
+MAX_REPETITIVE_CHUNKS = 0.125
 
 _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 
-def _in_band(size: int, packed: int) -> bool:
+def _side(size: int, packed: int) -> int:
+    """0 within the band for ``size``, -1 below it (noise), 1 above it (repetition)."""
     least, most = next((low, high) for limit, low, high in BANDS if size < limit)
-    return least <= size / packed <= most
+    ratio = size / packed
+    return (ratio > most) - (ratio < least)
+
+
+def _chunks(text: bytes) -> list[bytes]:
+    """The chunks of a text that fills at least one."""
+    last = len(text) - CHUNK_BYTES
+    starts = [*range(0, last, CHUNK_BYTES), last] if last >= 0 else []
+    return [text[at : at + CHUNK_BYTES] for at in starts]
 
 
 def _repeated_words(words) -> np.ndarray:
@@ -71,13 +81,11 @@ def _measure(texts: pa.Array) -> dict:
     ratios, bad_chunks, kept = [], [], []
     for text, failed in zip(plain, base_failed.tolist()):
         packed = len(packer.compress(text))
-        chunks = range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)
-        bad = sum(
-            not _in_band(CHUNK_BYTES, len(packer.compress(text[at : at + CHUNK_BYTES]))) for at in chunks
-        )
+        sides = [_side(CHUNK_BYTES, len(packer.compress(chunk))) for chunk in _chunks(text)]
         ratios.append(len(text) / packed)
-        bad_chunks.append(bad)
-        kept.append(not failed and _in_band(len(text), packed) and bad <= MAX_BAD_CHUNKS * len(chunks))
+        bad_chunks.append(len(sides) - sides.count(0))
+        good = -1 not in sides and sides.count(1) <= MAX_REPETITIVE_CHUNKS * len(sides)
+        kept.append(not failed and _side(len(text), packed) == 0 and good)
     return {
         "n_words": n_words,
         "word_chars": words.sums(words.solid & ((words.data & 0xC0) != 0x80)),
@@ -97,8 +105,8 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     ``base_failed`` marks texts of fewer than ``MIN_WORDS`` words and texts with
     over ``MAX_REPEAT_PERCENT`` percent of their words in repeated five-word
     windows.  ``kept`` is the verdict: not failed, the whole text's compression
-    ratio within the band for its length, and at most ``MAX_BAD_CHUNKS`` of its
-    full chunks outside theirs.  A missing text counts as empty and fails;
+    ratio within the band for its length, none of its chunks below theirs and at
+    most ``MAX_REPETITIVE_CHUNKS`` of them above.  A missing text counts as empty and fails;
     repeated rows are judged alike; an empty table gives an empty result.
     """
     id_type = docs.schema[id_col].dataType.simpleString()

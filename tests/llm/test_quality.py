@@ -1,3 +1,4 @@
+import base64
 import random
 import re
 from collections import Counter
@@ -45,3 +46,12 @@ def test_measures_and_verdicts(spark):
     assert kept.schema == docs.schema
     assert sorted(r.doc_id for r in kept.collect()) == [r.doc_id for r in rows if r.kept]
     assert quality.quality_report(docs.limit(0)).count() == 0
+
+
+def test_noise_anywhere_in_a_long_text_fails_it(spark):
+    clean = prose(30_000, 1)
+    noise = base64.b64encode(random.Random(2).randbytes(12_000)).decode()  # made up for the test
+    half = len(clean) // 2
+    texts = [clean, clean[:half] + " " + noise + " " + clean[half:], clean + " " + noise[:8000], noise[:8000] + " " + clean]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.doc_id for r in quality.keep_good(docs).collect()] == [0]

@@ -188,12 +188,13 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFr
     rows = rows.select("doc_id", "text", *_row_keys(rows["doc_id"], rows["text"]))
     sketches = materialize(_sketches(rows))
     nodes = sketches.filter("fingerprint is not null").groupBy("fingerprint").agg(
-        F.min("doc_id").alias("least_id"), F.min(F.struct(*ROW)).alias("row"), F.first("sketch").alias("sketch"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", *ROW)).alias("least"),
+        F.first("sketch").alias("sketch"))
     nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
     half = F.ceil(F.size("sketch") / 2).cast("int")
     lists = materialize(_lists(nodes.select("node", F.col("sketch").alias("values"), half.alias("needed"))))
 
-    listed = nodes.join(lists.select("node").distinct(), "node").select("node", "row.*")
+    listed = nodes.join(lists.select("node").distinct(), "node").select("node", *[f"least.{name}" for name in ROW])
     wanted = rows.join(listed.select(*ROW), ROW, "left_semi")
     sets = map_texts(
         wanted.select(*ROW, "text"),
@@ -206,14 +207,15 @@ def _groups(docs: DataFrame, id_col: str, text_col: str, percent: int) -> DataFr
     sets = materialize(sets.join(listed, ROW).dropDuplicates(["node"]).select("node", "shingles"))
 
     roots = _connected(lists, sets, percent)
-    member = nodes.select("fingerprint", "node", "least_id").join(roots, "node", "left")
+    member = nodes.select("fingerprint", "node", "least").join(roots, "node", "left")
     member = member.withColumn("root", F.coalesce("root", "node"))
-    least = member.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    member = member.join(least, "root").select("fingerprint", "component_id")
+    least = member.groupBy("root").agg(F.min("least").alias("stays"))
+    member = member.join(least, "root").select("fingerprint", "stays")
     grouped = sketches.drop("sketch").join(member, "fingerprint", "left")
-    component = F.when(F.col("fingerprint").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return grouped.select("doc_id", *ROW, "n_shingles", component.alias("component_id"),
-                          F.col("doc_id").eqNullSafe(component).alias("kept"))
+    alone = F.col("fingerprint").isNull()
+    component = F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id"))
+    kept = alone | (F.struct(*ROW) == F.struct(*[F.col(f"stays.{name}").alias(name) for name in ROW]))
+    return grouped.select("doc_id", *ROW, "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def near_duplicate_groups(
@@ -224,7 +226,8 @@ def near_duplicate_groups(
     Rows are linked if the shared part of their shingle sets is at least
     ``percent`` percent of the union (80 or more).  Returns ``doc_id``,
     ``n_shingles``, ``component_id`` (the smallest id the row is connected
-    with) and ``kept`` (whether that is its own).  A text without words, or a
+    with) and ``kept`` (whether it is the row that stays: the one with that id; of
+    several with that id or without any, one text).  A text without words, or a
     missing one, is linked with nothing.  Rows of equal text are one group,
     repeated ids included.  A missing id is never the smallest unless its group
     has no other.  An empty table gives an empty result.

@@ -24,8 +24,8 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group."""
-    return near_duplicates.keep_one_of_each(docs)
+    """One document of each group of texts that are at least 80 percent alike."""
+    return near_duplicates.keep_one_of_each(docs, percent=80)
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

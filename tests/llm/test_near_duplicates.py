@@ -1,6 +1,7 @@
 import random
 import re
 
+import corpus_pipeline
 from brezo.llm import near_duplicates
 from brezo.llm.components import connected_components
 
@@ -77,3 +78,13 @@ def test_odd_tables(spark):
     assert rows == {(None, 3, False), (3, 3, True), (None, None, True)}
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
     assert near_duplicates.keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_one_copy_stays_whatever_the_ids(spark):
+    words = [f"word{i}" for i in range(100)]
+    changed = lambda *places: " ".join("new" if i in places else w for i, w in enumerate(words))
+    for first, second in ((7, 7), (None, None), (None, 7)):
+        docs = spark.createDataFrame([(first, changed()), (second, changed(50)), (8, "other")], "doc_id long, text string")
+        assert near_duplicates.keep_one_of_each(docs).count() == 2
+    docs = spark.createDataFrame([(1, changed()), (2, changed(30, 60))], "doc_id long, text string")  # 81 percent alike
+    assert [r.doc_id for r in corpus_pipeline.without_near_duplicates(spark, docs, "").collect()] == [1]

@@ -10,7 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brezo.llm import decontamination, line_dedup, main_text, near_duplicates, packing, personal_data, quality, repeated_text, token_files, tokens
+from brezo.llm import (
+    byte_pairs,
+    decontamination,
+    line_dedup,
+    main_text,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    repeated_text,
+    token_files,
+    tokens,
+)
 from brezo.session import new_work_dir, read_table
 
 MAX_SEQUENCE = 1024
@@ -92,3 +104,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_bytes", F.aggregate(sizes, F.lit(0).cast("long"), lambda a, b: a + b).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's ids and the bytes they decode to, each as a digest for comparison."""
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    encoded = byte_pairs.encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    return byte_pairs.decode_ids(encoded, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )

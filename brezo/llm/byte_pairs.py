@@ -54,6 +54,12 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def token_ranks(rank_file: bytes) -> dict[bytes, int]:
+    """Each token's id."""
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 @lru_cache(maxsize=2)
 def byte_pairs(rank_file: bytes, pattern: str) -> BytePairs:
     """This Python worker's encoder, with what earlier tasks have learnt."""
@@ -68,8 +74,7 @@ class BytePairs:
     """
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT):
-        lines = (line.split() for line in rank_file.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        self.ranks = token_ranks(rank_file)
         self._split = regex.compile(pattern)
         #: The two tokens that merge into each longer one.
         self._halves: dict[bytes, tuple[bytes, bytes]] = {}
@@ -228,7 +233,7 @@ def encode_texts(
 
         def work(batch: pa.RecordBatch) -> dict:
             ids = [encoder.encode(t) for t in batch.column("text").to_pylist()]
-            return {"doc_id": batch.column("doc_id"), "ids": id_lists(ids)}
+            return {"doc_id": batch.column("doc_id"), "ids": packed_lists(ids, np.int32)}
 
         return work
 
@@ -236,10 +241,10 @@ def encode_texts(
     return map_texts(texts_or_empty(docs, id_col, text_col), make, f"doc_id {id_type}, ids array<int>")
 
 
-def id_lists(ids: list[bytes]) -> pa.ListArray:
-    """Packed ids as one list for each row."""
-    ends = np.cumsum([0, *[len(i) // 4 for i in ids]], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+def packed_lists(rows: list[bytes], kind: type) -> pa.ListArray:
+    """Packed numbers as one list for each row."""
+    ends = np.cumsum([0, *map(len, rows)]) // np.dtype(kind).itemsize
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(rows), kind)))
 
 
 def decode_ids(encoded: DataFrame, rank_path: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
@@ -251,7 +256,7 @@ def decode_ids(encoded: DataFrame, rank_path: str, id_col: str = "doc_id", ids_c
     ranks = read_ranks(rank_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = byte_pairs(ranks, SPLIT).ranks
+        known = token_ranks(ranks)
         tokens = [None] * (max(known.values()) + 2)
         for token, rank in known.items():
             tokens[rank] = token

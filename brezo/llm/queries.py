@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brezo.llm import (
+    alignment,
     byte_pairs,
     decontamination,
     line_dedup,
@@ -115,3 +116,16 @@ def encoded_and_decoded(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("bytes", 256).alias("decoded_sha256"),
     )
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies match in every document, and how usual the matches are."""
+    folder = new_work_dir(spark, "aligned-tokens")
+    alignment.align_texts(
+        read_table(spark, data_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    ).write.parquet(folder)
+    n_links = F.size("links").cast("long")
+    return alignment.weigh_links(spark.read.parquet(folder)).select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum",
+        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"),
+    )

@@ -12,7 +12,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import accumulate, count
 from typing import NamedTuple
 
 import numpy as np
@@ -63,6 +63,8 @@ class Aligner:
         names = self._a.get_vocab(with_added_tokens=True)
         self._a_bytes = {i: bytes(_BYTE_OF[c] for c in name) for name, i in names.items() if _BYTE_OF.keys() >= {*name}}
         self._b_bytes = [self._piece_bytes(i) for i in range(self._b.get_piece_size())]
+        self._a_sizes = {i: len(token) for i, token in self._a_bytes.items()}
+        self._b_sizes = [*map(len, self._b_bytes)]
         if any(" " in p.decode(errors="replace").lstrip(" ") for p in self._b_bytes):
             raise ValueError("pieces that reach across words cannot be aligned word by word")
         self._start = self._b.encode("a")
@@ -85,19 +87,23 @@ class Aligner:
         a = self._a.encode(word, add_special_tokens=False).ids
         # The piece tokenizer sets a space before a text, so the word follows a letter of its own.
         b = self._b.encode("a" + word)[len(self._start) :]
-        a_bytes, b_bytes = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == word.encode():
+        spelt = word.encode()
+        if b"".join([self._b_bytes[i] for i in b]) != spelt or b"".join([self._a_bytes[i] for i in a]) != spelt:
             return None
-        a_ends = {end: n for n, end in enumerate(accumulate(map(len, a_bytes)), 1)}
-        b_ends = {end: n for n, end in enumerate(accumulate(map(len, b_bytes)), 1)}
-        a_names, b_names = [*map(str, a)], [*map(str, b)]
-        groups, links, a_start, b_start = [], array("q"), 0, 0
+        # Where tokens end, and how many there are up to that place.
+        a_ends = dict(zip(accumulate([self._a_sizes[i] for i in a]), count(1)))
+        b_ends = dict(zip(accumulate([self._b_sizes[i] for i in b]), count(1)))
+        groups, links, a_start, b_start = [], [], 0, 0
         for end in sorted(a_ends.keys() & b_ends.keys()):
             a_end, b_end = a_ends[end], b_ends[end]
-            groups.append(",".join(a_names[a_start:a_end]) + "|" + ",".join(b_names[b_start:b_end]))
-            links.append(a[a_end - 1] << 32 | b[b_end - 1])
+            a_last, b_last = a[a_end - 1], b[b_end - 1]
+            if a_end - a_start == b_end - b_start == 1:
+                groups.append(f"{a_last}|{b_last}")
+            else:
+                groups.append(f"{','.join(map(str, a[a_start:a_end]))}|{','.join(map(str, b[b_start:b_end]))}")
+            links.append(a_last << 32 | b_last)
             a_start, b_start = a_end, b_end
-        return Aligned(len(a), len(b), ";".join(groups), links.tobytes())
+        return Aligned(len(a), len(b), ";".join(groups), array("q", links).tobytes())
 
 
 def read_pieces(path: str) -> bytes:

@@ -230,18 +230,29 @@ def enrich_bookings(events: DataFrame, resources: DataFrame, categories: DataFra
 def daily_top_resources(
     events: DataFrame, resources: DataFrame, categories: DataFrame, n: int = 10
 ) -> DataFrame:
-    """The ``n`` most-booked resources per UTC day and category.
+    """The ``n`` most-booked resources per UTC day and category."""
+    counts = daily_bookings(first_delivery(events, ["eventTime", "resourceId"]))
+    return rank_resources(counts, resources, categories, n)
 
-    Bookings are counted per (day, resource) before any join, then the
-    counts meet the current resource dimension and the categories; ties on
-    the count go to the smaller resourceId.
-    """
-    booked = with_booking_time(first_delivery(events, ["eventTime", "resourceId"]))
-    counts = (
-        booked.where(F.col("resourceId").isNotNull())
-        .groupBy(utc_date(F.col("booking_ts")).alias("date"), "resourceId")
+
+def daily_bookings(first_deliveries: DataFrame, *by: str) -> DataFrame:
+    """Bookings per UTC day and resource (a missing resource has its own row),
+    split by the columns ``by`` too."""
+    return (
+        with_booking_time(first_deliveries)
+        .groupBy(*by, utc_date(F.col("booking_ts")).alias("date"), "resourceId")
         .agg(F.count("*").alias("bookings"))
     )
+
+
+def rank_resources(
+    counts: DataFrame, resources: DataFrame, categories: DataFrame, n: int = 10
+) -> DataFrame:
+    """The ``n`` resources with most ``bookings`` per date and category, with names.
+
+    The counts per (date, resource) meet the current resource dimension and
+    the categories; ties on the count go to the smaller resourceId.
+    """
     dim = current_resources(resources).select(
         F.col("id").alias("resourceId"), F.col("name").alias("resourceName"), "categoryId"
     ).where(F.col("categoryId").isNotNull())

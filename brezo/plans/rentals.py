@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brezo.operators import rentals as R
-from brezo.session import materialize, new_work_dir, read_table
+from brezo.operators import top_report
+from brezo.session import materialize, new_work_dir, path_exists, read_table
 from brezo.sources.writers import (
     write_json_lines,
     write_partitioned,
@@ -33,6 +34,21 @@ def daily_top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def refresh_top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily reports that the bookings landed on 2023-01-15 change, late arrivals included.
+
+    Lands the deliveries up to that day first, and counts the earlier ones in one pass.
+    """
+    root = new_work_dir(spark, "refresh_top_resources")
+    events = _events(spark, data_dir)
+    top_report.land_deliveries(events.where(F.substring("created", 1, 10) <= REPORT_DAY), root)
+    top_report.count_all_bookings(spark, root, REPORT_DAY)
+    return top_report.refresh_reports(
+        spark, root, REPORT_DAY,
+        read_table(spark, data_dir, "rental_resources"), read_table(spark, data_dir, "rental_categories"),
+    )
+
+
 def day_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-resource event counts for the landing day 2023-01-15."""
     return R.day_resource_counts(_events(spark, data_dir), REPORT_DAY)
@@ -135,14 +151,10 @@ def upsert_resource_dimension(spark: SparkSession, registrations: DataFrame, sto
     merged table is checkpointed before it replaces the store, so the store
     is never read and overwritten by the same plan.
     """
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        stored = spark.read.parquet(store).select(*R.RESOURCE_COLUMNS)
-        merged = R.current_resources(stored.unionByName(registrations.select(*R.RESOURCE_COLUMNS)))
-    except AnalysisException:
-        merged = R.current_resources(registrations)
-    materialize(merged).write.mode("overwrite").parquet(store)
+    merged = registrations.select(*R.RESOURCE_COLUMNS)
+    if path_exists(spark, f"{store}/_SUCCESS"):
+        merged = spark.read.parquet(store).select(*R.RESOURCE_COLUMNS).unionByName(merged)
+    materialize(R.current_resources(merged)).write.mode("overwrite").parquet(store)
 
 
 def ingest_resources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -38,6 +38,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder path under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/brezo-work/{job}/{uuid.uuid4().hex}"
@@ -56,6 +62,13 @@ def checked_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df
 
 
+def broadcast_below(df: DataFrame, row_bytes: Column, most: int = 32_000_000) -> DataFrame:
+    """Broadcast ``df`` if its rows add up to at most ``most`` bytes, else leave
+    the join to a shuffle.  Computes ``df`` once more for the sum."""
+    size = df.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(df) if size <= most else df
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared checkpoint folder (eagerly).
 

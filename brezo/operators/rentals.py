@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brezo.functions.time import date_of_utc_text, instant, utc_date, utc_month
-from brezo.session import checked_broadcast
+from brezo.session import broadcast_below, checked_broadcast
 
 BOOKING_SCHEMA = T.StructType(
     [
@@ -203,6 +203,36 @@ def ingest_users(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejects
 
 
+def _reference_problem(bookings: DataFrame, registrations: DataFrame, column: str, problem: str) -> DataFrame:
+    """Add what is wrong with the id in ``column``: missing, unknown, late or null.
+
+    Registrations are reduced to the first one of each id.  While these are
+    few they go to the bookings, so that an id with a large share of them stays
+    spread out; beyond that, adaptive execution splits its part of the join.
+    """
+    first = registrations.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("created").alias("registered"))
+    known = broadcast_below(first.withColumnRenamed("id", column), F.length(column) + 40)
+    return bookings.join(known, column, "left").withColumn(
+        problem,
+        F.when(F.col(column).isNull(), "missing").when(F.col("registered").isNull(), "unknown")
+        .when(F.col("registered") > F.col("created"), "late"),
+    ).drop("registered")
+
+
+def audit_references(events: DataFrame, users: DataFrame, resources: DataFrame) -> DataFrame:
+    """First-delivered bookings whose user or resource was not registered by then.
+
+    ``missing``: the booking names none; ``unknown``: it was never registered;
+    ``late``: it was registered only after the booking landed.
+    """
+    bookings = first_delivery(events, ["userId", "resourceId"])
+    checked = _reference_problem(bookings, users, "userId", "user_problem")
+    checked = _reference_problem(checked, resources, "resourceId", "resource_problem")
+    faulty = F.col("user_problem").isNotNull() | F.col("resource_problem").isNotNull()
+    return checked.where(faulty).select(
+        "eventId", "created", "userId", "user_problem", "resourceId", "resource_problem")
+
+
 # ---------------------------------------------------------------- enrichment
 
 

@@ -13,7 +13,7 @@ groups never need a window over raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brezo.functions.time import date_from_parts, int_text, local_timestamp
@@ -288,3 +288,37 @@ def add_weekday(ts: F.Column, first: str = "monday") -> F.Column:
 
 def reformat_date(ts: F.Column, fmt: str) -> F.Column:
     return F.date_format(ts, fmt)
+
+
+# ---------------------------------------------------------------- episodes
+
+_QUARTERS_PER_DAY = 96
+
+
+def _quarter_start(quarter: F.Column) -> F.Column:
+    """The local time at which a quarter hour, counted from 1970, begins."""
+    of_day = quarter % _QUARTERS_PER_DAY
+    date = F.date_from_unix_date(F.floor(quarter / _QUARTERS_PER_DAY).cast("int"))
+    return local_timestamp(date, F.floor(of_day / 4).cast("int"), (of_day % 4 * 15).cast("int"))
+
+
+def jam_episodes(raw: DataFrame) -> DataFrame:
+    """Each street's unbroken runs of jammed quarter hours.
+
+    A quarter is jammed when any of its readings is; a quarter without a jam
+    or without a reading ends the episode, midnight does not.  Readings are
+    first reduced to one row per street and jammed quarter (at most 35,136 a
+    year), so a street with very many readings is no burden for the window.
+    """
+    p = parse_readings(raw).where(F.col("state").isin(*JAM_STATES) & F.col("date").isNotNull())
+    p = p.where(F.col("hour").between(0, 23) & F.col("minute").between(0, 59))
+    quarter = F.unix_date("date") * _QUARTERS_PER_DAY + F.col("hour") * 4 + F.floor(F.col("minute") / 15)
+    jammed = p.select("street_id", quarter.alias("quarter")).distinct()
+    # Within an unbroken run the quarter and its rank grow together.
+    rank = F.row_number().over(Window.partitionBy("street_id").orderBy("quarter"))
+    episodes = jammed.withColumn("run", F.col("quarter") - rank).groupBy("street_id", "run").agg(
+        F.min("quarter").alias("first"), F.max("quarter").alias("last"), F.count("*").alias("quarters"))
+    return episodes.select(
+        "street_id", _quarter_start(F.col("first")).alias("start_ts"),
+        _quarter_start(F.col("last") + 1).alias("end_ts"), "quarters",
+    )

@@ -49,6 +49,13 @@ def refresh_top_resources(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audit_booking_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings of users or resources that were not registered before."""
+    return R.audit_references(
+        _events(spark, data_dir), read_table(spark, data_dir, "rental_users"), read_table(spark, data_dir, "rental_resources")
+    )
+
+
 def day_resource_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-resource event counts for the landing day 2023-01-15."""
     return R.day_resource_counts(_events(spark, data_dir), REPORT_DAY)

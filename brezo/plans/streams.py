@@ -10,6 +10,7 @@ from brezo.operators.crash import ENVELOPE_SCHEMA
 from brezo.operators.rentals import BOOKING_SCHEMA
 from brezo.session import new_work_dir, read_table
 from brezo.streaming import bookings as SB
+from brezo.streaming import collisions
 from brezo.streaming import crash as SC
 from brezo.streaming.sources import table_stream
 
@@ -43,6 +44,16 @@ def index_crash_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.read_index(spark, f"{work}/documents")
 
 
+def stream_collision_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons, injured and killed of each collision, kept current from the collision topic."""
+    work = new_work_dir(spark, "collision_totals")
+    store = collisions.collision_store(spark, f"{work}/store")
+    _run_twice(lambda: collisions.start_totals(
+        table_stream(spark, data_dir, "crash_messages", ENVELOPE_SCHEMA), store, f"{work}/checkpoint",
+    ))
+    return store.read("totals")
+
+
 def land_booking_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the booking stream into the date-partitioned lake."""
     work = new_work_dir(spark, "booking_stream_lake")

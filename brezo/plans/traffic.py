@@ -69,3 +69,7 @@ def holiday_jam_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def street_id_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.street_id_edges(_raw(spark, data_dir))
+
+
+def jam_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TR.jam_episodes(_raw(spark, data_dir))

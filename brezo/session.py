@@ -38,10 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     )
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern, in whatever store it names."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
+    return [f.getPath().toString() for f in found or []]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists in whatever store the path names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+    return bool(matching_paths(spark, path))
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:

@@ -3,8 +3,7 @@ current as events arrive.
 
 Both sinks use ``foreachBatch`` with writes that are safe to repeat: a
 landing batch re-run after a failure finds its own rows already stored and
-adds nothing, and a usage batch replaces the folder named after its batch
-id.  Per-event memory of the usage stream lives in Spark's streaming state
+adds nothing, and a usage batch starts from the state before its batch id.  Per-event memory of the usage stream lives in Spark's streaming state
 store, checkpointed with the query, so restarts never count an event twice.
 """
 
@@ -14,18 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from brezo.functions.time import instant, utc_month
 from brezo.operators import rentals as R
-from brezo.session import checked_broadcast
-
-
-def _read_lake_or_none(spark: SparkSession, lake: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LAKE_SCHEMA).json(lake)
-    except AnalysisException:
-        return None
+from brezo.session import checked_broadcast, materialize, path_exists
+from brezo.streaming.store import KeyedStore
 
 
 LAKE_SCHEMA = T.StructType(
@@ -42,14 +34,13 @@ def land_batch(batch: DataFrame, lake: str) -> None:
     """
     spark = batch.sparkSession
     landed = R.land_events(batch.select(*R.BOOKING_COLUMNS))
-    stored = _read_lake_or_none(spark, lake)
-    if stored is not None:
+    if path_exists(spark, lake):
         # The batch's arrival days are a few values: filtering the lake's
         # partition column on them prunes every other day's folder.
         days = [r["ingest_date"] for r in landed.select("ingest_date").distinct().collect()]
         if not days:
             return
-        known = stored.where(F.col("ingest_date").isin(days)).select("ingest_date", "eventId")
+        known = read_lake(spark, lake).where(F.col("ingest_date").isin(days)).select("ingest_date", "eventId")
         landed = landed.join(known, ["ingest_date", "eventId"], "left_anti")
     landed.write.mode("append").partitionBy("ingest_date").json(lake)
 
@@ -164,30 +155,40 @@ def new_event_contributions(batch: DataFrame) -> DataFrame:
     )
 
 
+_SHARES = ("date string, resourceId string, countryCode string, usagePercentTotal double, "
+           "usagePercentRelativeCountry double, totalDurationInSec long")
+
+
+def usage_store(spark: SparkSession, folder: str) -> KeyedStore:
+    """Usage by month: a batch reads and rewrites the months that its events belong to."""
+    return KeyedStore(spark, folder, {"seconds": ("date", _CONTRIBUTION), "shares": ("date", _SHARES)})
+
+
 def usage_batch(batch: DataFrame, batch_id: int, state: str) -> None:
-    """Store the batch's net seconds and events per (month, resource,
-    country) under its batch id (replaced if the batch is re-run), then the
-    current shares."""
-    spark = batch.sparkSession
-    added = batch.groupBy("date", "resourceId", "countryCode").agg(
-        F.sum("seconds").alias("seconds"), F.sum("events").alias("events"))
-    added.write.mode("overwrite").parquet(f"{state}/seconds/batch_id={batch_id}")
-    current_shares(spark, state).write.mode("overwrite").parquet(f"{state}/shares/{batch_id}")
-
-
-def _country_seconds(spark: SparkSession, state: str) -> DataFrame:
-    return (
-        spark.read.parquet(f"{state}/seconds")
-        .groupBy("date", "resourceId", "countryCode")
-        .agg(F.sum("seconds").alias("totalDurationInSec"), F.sum("events").alias("events"))
-        .where(F.col("events") > 0)
-        .drop("events")
-    )
+    """Add the batch's net seconds and events per (month, resource, country),
+    and renew the shares of its months.  A repeated batch counts once."""
+    store = usage_store(batch.sparkSession, state)
+    amounts = [F.sum("seconds").alias("seconds"), F.sum("events").alias("events")]
+    added = materialize(batch.groupBy("date", "resourceId", "countryCode").agg(*amounts))
+    months_at = store.buckets_of(added, "date")
+    if not months_at:
+        return
+    change = store.change(batch_id)
+    together = change.old("seconds", months_at).unionByName(added)
+    seconds = change.replace("seconds", months_at, together.groupBy("date", "resourceId", "countryCode").agg(*amounts))
+    change.replace("shares", months_at, R.usage_shares(_used(seconds), "countryCode", "usagePercentRelativeCountry"))
+    change.commit()
+
+
+def _used(seconds: DataFrame) -> DataFrame:
+    """Resources and countries that have events left after retractions."""
+    return seconds.where(F.col("events") > 0).select(
+        "date", "resourceId", "countryCode", F.col("seconds").alias("totalDurationInSec"))
 
 
 def current_shares(spark: SparkSession, state: str) -> DataFrame:
     """Per-country shares over every batch folded in so far."""
-    return R.usage_shares(_country_seconds(spark, state), "countryCode", "usagePercentRelativeCountry")
+    return usage_store(spark, state).read("shares")
 
 
 def current_zone_shares(spark: SparkSession, state: str, countries: DataFrame) -> DataFrame:
@@ -196,7 +197,7 @@ def current_zone_shares(spark: SparkSession, state: str, countries: DataFrame) -
     zones = checked_broadcast(
         countries.where(F.col("timeZone").isNotNull()).select("countryCode", "timeZone"))
     seconds = (
-        _country_seconds(spark, state).join(zones, "countryCode")
+        _used(usage_store(spark, state).read("seconds")).join(zones, "countryCode")
         .groupBy("date", "resourceId", "timeZone")
         .agg(F.sum("totalDurationInSec").alias("totalDurationInSec"))
     )

@@ -6,9 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from brezo.operators.crash import CRASH_FIELDS, decode_records, document_id, encode_records
+from brezo.session import path_exists
 
 RELAY_VIEW = "crash_records"
 RELAY_SQL = f"SELECT * FROM {RELAY_VIEW}"
@@ -45,28 +45,24 @@ def index_batch(batch: DataFrame, table: str) -> None:
 
     Only stored rows of the same topic partitions and offset range can
     collide.  The batch's per-partition offset bounds are a small summary
-    (one row per topic partition): they prune the stored table's folders
-    statically and are broadcast to bound the offsets before the anti-join.
+    (one row per topic partition): as a plain filter they rule out the stored
+    table's other folders, and the parts of its files with other offsets.
     """
     spark = batch.sparkSession
     docs = decode_records(batch, keep=("topic", "partition", "offset")).withColumn(
         "doc_id", document_id()
     ).dropDuplicates(["doc_id"])
-    try:
-        stored = spark.read.parquet(table)
-    except AnalysisException:
-        stored = None
-    if stored is not None:
+    if path_exists(spark, table):
         bounds = batch.groupBy("topic", "partition").agg(
             F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
         if not bounds:
             return
-        folders = F.lit(False)
+        near_offsets = F.lit(False)
         for b in bounds:
-            folders = folders | ((F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"]))
-        ranges = spark.createDataFrame(bounds, "topic string, partition int, lo long, hi long")
-        near = stored.where(folders).join(F.broadcast(ranges), ["topic", "partition"]).where(
-            F.col("offset").between(F.col("lo"), F.col("hi"))).select("doc_id")
+            near_offsets = near_offsets | (
+                (F.col("topic") == b["topic"]) & (F.col("partition") == b["partition"])
+                & F.col("offset").between(b["lo"], b["hi"]))
+        near = spark.read.parquet(table).where(near_offsets).select("doc_id")
         docs = docs.join(near, "doc_id", "left_anti")
     (
         docs.select("doc_id", *CRASH_FIELDS, "topic", "partition", "offset")

@@ -7,7 +7,7 @@ from tests.helpers import assert_same, duck
 JOBS = [
     "daily_top_resources", "day_resource_counts", "enrich_bookings", "convert_to_usd",
     "monthly_royalties", "usage_by_country", "usage_by_timezone",
-    "land_booking_events", "current_resources", "current_users",
+    "land_booking_events", "current_resources", "current_users", "audit_booking_references",
 ]
 
 

@@ -59,6 +59,14 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.option("inferSchema", "true").csv(path)
 
 
+def scan_csv_texts(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """CSV with a header, every column as the text it holds.
+
+    Quoted values may hold separators, doubled quotes, line breaks and outer spaces.
+    """
+    return spark.read.csv(path, sep=sep, header=True, multiLine=True, quote='"', escape='"')
+
+
 def scan_delimited_lines(lines: DataFrame, sep: str, names: list[str],
                          col: str = "line") -> DataFrame:
     """Split headerless text lines into named text columns (quotes are plain

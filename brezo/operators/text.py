@@ -146,6 +146,16 @@ def tokenize_corpus(docs: DataFrame) -> DataFrame:
         "Id", F.col("pos").cast("int"), "token")
 
 
+def tokenize_files(files: DataFrame, file: str, text: str) -> DataFrame:
+    """(file, pos, token) of whole files with the ordered Spanish tokenizer.
+
+    Line breaks part tokens like any white space; only a written-out date may
+    run across one.  A file without tokens gives no rows.
+    """
+    tokens = F.posexplode(_all(F.col(text), PT.SPANISH_TOKEN)).alias("pos", "token")
+    return files.select(file, tokens).select(file, F.col("pos").cast("int"), "token")
+
+
 def post_tokens(text: F.Column) -> F.Column:
     """Model tokens of a text: lower-cased, runs longer than three cut to
     three, then the ordered token rules."""

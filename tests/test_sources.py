@@ -110,3 +110,24 @@ def test_work_dirs_live_under_the_checkpoint_folder(spark):
     root = checkpoint_root(spark)
     a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert a.startswith(root) and b.startswith(root) and a != b
+
+
+def test_tokens_of_whole_files(spark, scratch):
+    import glob
+
+    from brezo.operators.text import tokenize_files
+    from brezo.sources.writers import write_file_tokens
+
+    texts = {"a": "Nació el 3 de\nmayo de 1999.\n\nFin", "b": " \n", "c": "uno dos " * 3000}
+    files = spark.createDataFrame(list(texts.items()), "file string, text string")
+    tokens = tokenize_files(files, "file", "text")
+    for _ in range(2):  # a rerun replaces the files
+        write_file_tokens(tokens, f"{scratch}/tokens")
+    stored = {}
+    for name in "abc":
+        paths = glob.glob(f"{scratch}/tokens/file={name}/part-*")
+        assert len(paths) == (name != "b")
+        if paths:
+            with open(paths[0], encoding="utf-8") as file:
+                stored[name] = file.read().splitlines()
+    assert stored == {"a": ["Nació", "el", "3 de mayo de 1999", ".", "Fin"], "c": ["uno", "dos"] * 3000}

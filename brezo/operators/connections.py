@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brezo.functions.hashing import unit_hash
+from brezo.operators.profile import exact_quantiles
 
 N_FIELDS = 42
 CATEGORICAL = {"protocol": 1, "service": 2, "flag": 3}
@@ -148,24 +149,18 @@ def split_sides(df: DataFrame, key: str, test: float, seed: int) -> DataFrame:
 
 def undersample(df: DataFrame, label: str, key: str, cap: int, seed: int) -> DataFrame:
     """Keep classes of at most ``cap`` rows whole; thin larger classes to
-    about ``cap`` rows by a hash threshold per class.
+    ``cap`` rows by a hash threshold per class.
 
-    Class sizes are one small summary (a row per class).  Each large
-    class's threshold is a high-accuracy approximate quantile of its hash
-    values, all computed in one distributed aggregate (no per-class sort),
-    so the kept count is within a tiny fraction of ``cap`` and depends
-    only on keys and seed.
+    Class sizes are one small summary (a row per class).  Only the few
+    dominant classes need a threshold: the exact value at rank ``cap`` among
+    the class's hashes, found by counting and not by sorting.  Which rows stay
+    depends on keys and seed alone, however the rows are spread out.
     """
     h = unit_hash(F.col(key), seed)
     sizes = {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
-    big = sorted(k for k, n in sizes.items() if n > cap)
-    if not big:
-        return df
-    cuts_row = df.agg(*[
-        F.percentile_approx(F.when(F.col(label) == F.lit(k), h), cap / sizes[k], 1_000_000)
-        .alias(f"c{i}") for i, k in enumerate(big)
-    ]).first()
     cut = F.lit(None).cast("double")
-    for i, k in enumerate(big):
-        cut = F.when(F.col(label) == F.lit(k), F.lit(cuts_row[f"c{i}"])).otherwise(cut)
+    for name in sorted(k for k, n in sizes.items() if n > cap):
+        share = max(0, cap - 1) / (sizes[name] - 1) if sizes[name] > 1 else 0.0
+        hashes = df.where(F.col(label) == name).select(h.alias("hash"))
+        cut = F.when(F.col(label) == name, exact_quantiles(hashes, ["hash"], [share])["hash", share]).otherwise(cut)
     return df.where(cut.isNull() | (h <= cut))

@@ -47,6 +47,16 @@ def test_split_is_repeatable_across_partitionings(spark, sf001):
     assert sorted(a.collect()) == sorted(b.collect())
 
 
+def test_undersample_does_not_depend_on_partitions(spark):
+    from brezo.operators.connections import undersample
+
+    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id % 10 = 0 THEN 'few' ELSE 'many' END AS label")
+    kept = [undersample(rows.repartition(n), "label", "id", 3000, 7) for n in (1, 13)]
+    assert kept[0].exceptAll(kept[1]).count() == kept[1].exceptAll(kept[0]).count() == 0
+    counts = {r["label"]: r["count"] for r in kept[0].groupBy("label").count().collect()}
+    assert counts["few"] == 3000 and abs(counts["many"] - 3000) <= 1
+
+
 def test_undersample_keeps_subset(spark, sf001):
     kept = plans.undersample_connections(spark, sf001)
     train = plans._train(spark, sf001)

@@ -1,13 +1,13 @@
 """Exact token ids and token counts of whole texts.
 
-Both classes use the fact that a byte-pair tokenizer first cuts a text into
-words and never merges across a cut.  Texts repeat their words, so each
-distinct word goes through the tokenizer once per Python worker and its
-result is reused; the joined results equal the tokenizer's own output for the text.
+A byte-pair tokenizer first cuts a text into words and never merges across a
+cut.  Ids need no memory between texts.  Counts of all prefixes take longer to
+find, so each Python worker remembers those of the words it has met.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -17,15 +17,18 @@ from operator import sub
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brezo.llm.batches import map_texts, texts_or_empty
+from brezo.llm.byte_pairs import SPLIT
 
-#: Distinct words a Python worker remembers from task to task; at the limit it starts afresh.
-CACHE_WORDS = 1_000_000
+#: Distinct words a Python worker remembers from task to task, about 100 MB; at the limit it starts afresh.
+CACHE_WORDS = 400_000
 #: Longer words are rare and are not remembered.
 CACHE_CHARS = 64
 
@@ -44,6 +47,13 @@ _LATIN_WORDS = re.compile(
 #: Latin-1, else the next free one from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARS = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_CHAR_BYTES = {chr(c): b for b, c in {**{b: b for b in _PRINTABLE}, **_BYTE_CHARS}.items()}
+#: Characters that every Unicode version since 5.1 puts in the same class, so
+#: that all libraries cut them alike: Latin, Greek, Cyrillic, common
+#: punctuation, kana, Chinese and Hangul.
+_SETTLED_TEXT = re.compile(
+    r"[\t\n\r -~\xa0-ɏ̀-ͯΑ-ΡΣ-ώЀ-҂Ҋ-ԓ‐-‧‰-⁞"
+    r"€™、-〟ぁ-ゖァ-ヾ一-龥가-힣！-～]*")
 
 
 def read_tokenizer(path: str) -> str:
@@ -77,27 +87,61 @@ def prefix_counts(tokenizer_json: str) -> PrefixCounts:
 
 
 class TokenIds:
-    """Ids of whole texts as little-endian unsigned 32-bit integers."""
+    """Ids of whole texts as little-endian unsigned 32-bit integers.
+
+    Where a tokenizer file follows one of the two usual plans, its merges run in
+    a faster library that needs the words as bytes; special tokens, rare
+    characters and other tokenizers are left to the file's own library.
+    """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._known: dict[str, bytes] = {}
+        self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        spec = json.loads(tokenizer_json)
+        self._cut = self._word_pattern(spec)
+        self._merge = self._merger(spec["model"]) if self._cut is not None else None
+
+    @staticmethod
+    def _word_pattern(spec: dict) -> regex.Pattern | str | None:
+        """How texts are cut: "" for the byte-level split, a pattern for words with marked ends."""
+        before, suffix = spec["pre_tokenizer"] or {}, spec["model"].get("end_of_word_suffix")
+        if before.get("type") == "ByteLevel" and before["use_regex"] and not before["add_prefix_space"]:
+            return "" if not (suffix or spec["normalizer"]) else None
+        steps = before.get("pretokenizers", [])
+        if suffix and [s["type"] for s in steps] == ["Split", "ByteLevel"]:
+            split, level = steps
+            plain = not (level["use_regex"] or level["add_prefix_space"])
+            if plain and split["behavior"] == "Removed" and split["invert"] and "Regex" in split["pattern"]:
+                return regex.compile(split["pattern"]["Regex"])
+        return None
+
+    def _merger(self, model: dict) -> tiktoken.Encoding | None:
+        """The vocabulary by rank, a word's marked end being a space; none if ids do not follow the merges."""
+        vocabulary, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
+        first = 512 if suffix else 256
+        pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        in_order = all(vocabulary[a + b] == first + n for n, (a, b) in enumerate(pairs))
+        if not in_order or model.get("dropout") or model.get("byte_fallback"):
+            return None
+        special = set(self._special)
+        ranks = {}
+        for token, rank in vocabulary.items():
+            if token not in special:
+                ended = bool(suffix) and token.endswith(suffix)
+                body = token[: -len(suffix)] if ended else token
+                ranks[bytes(map(_CHAR_BYTES.__getitem__, body)) + b" " * ended] = rank
+        return tiktoken.Encoding(
+            "merges", pat_str="[^ ]+ " if suffix else SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __call__(self, text: str) -> bytes:
-        pieces = words(text)
-        known = self._known
-        new = list({p for p in pieces if p not in known})
-        if new:
-            if len(known) > CACHE_WORDS:
-                known = self._known = {}
-                new = list(set(pieces))
-            encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            fresh = {p: array("I", e.ids).tobytes() for p, e in zip(new, encoded)}
-            if len(max(new, key=len)) > CACHE_CHARS:
-                return b"".join([fresh[p] if p in fresh else known[p] for p in pieces])
-            known.update(fresh)
-        return b"".join([known[p] for p in pieces])
+        if not self._merge or not _SETTLED_TEXT.fullmatch(text) or any(s in text for s in self._special):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if self._cut:
+            # White space only separates words here, so that plain text needs no more than lower case.
+            text = text.lower() if _LATIN_TEXT.fullmatch(text) else self._tokenizer.normalizer.normalize_str(text)
+            text = " ".join([*self._cut.findall(text), ""])
+        return array("I", self._merge.encode_ordinary(text)).tobytes()
 
 
 class PrefixCounts:
@@ -116,6 +160,7 @@ class PrefixCounts:
         self._longest = max(map(len, self._vocabulary))
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._apart: dict[tuple[str, str], bool] = {}
+        self._words: dict[str, list[int]] = {}
         self._prefixes: dict[str, tuple[int, str]] = {"": (0, "")}
         self._known: dict[str, bytes] = {}
 
@@ -133,8 +178,9 @@ class PrefixCounts:
                     known.clear()
                 if len(self._prefixes) > CACHE_WORDS:
                     self._prefixes = {"": (0, "")}
-                if len(self._apart) > CACHE_WORDS:
-                    self._apart.clear()
+                for learnt in (self._apart, self._words):
+                    if len(learnt) > CACHE_WORDS:
+                        learnt.clear()
                 if len(word) <= CACHE_CHARS:
                     known[word] = step
             out.append(step)
@@ -181,7 +227,7 @@ class PrefixCounts:
             total = own[-1]
             if len(word) != len(text):
                 own = [own[end - 1] for end in accumulate(len(c.encode()) for c in text)]
-            part = [base + n for n in own] if base else own
+            part = [base + n for n in own]
             if blank and _BLANK.match(text):
                 # The last character of a run of white space is cut off once solid
                 # text follows; a prefix that ends there still has the whole run.
@@ -200,6 +246,8 @@ class PrefixCounts:
 
     def _counts(self, word: str) -> list[int]:
         """Counts of the prefixes of a tokenizer word, whose characters stand for bytes."""
+        if word in self._words:
+            return self._words[word]
         vocabulary, apart, prefixes = self._vocabulary, self._apart, self._prefixes
         counts, short = [], len(word) <= CACHE_CHARS
         ends = [(0, "")]
@@ -220,6 +268,8 @@ class PrefixCounts:
                     prefixes[word[:end]] = state
             ends.append(state)
             counts.append(state[0])
+        if short:
+            self._words[word] = counts
         return counts
 
     def _stay_apart(self, left: str, right: str) -> bool:
@@ -242,7 +292,7 @@ def prefix_token_counts(
     tokenizer = read_tokenizer(tokenizer_path)
 
     def make():
-        counter, packer = PrefixCounts(tokenizer), zstandard.ZstdCompressor(level=1)
+        counter, packer = prefix_counts(tokenizer), zstandard.ZstdCompressor(level=1)
 
         def work(batch: pa.RecordBatch) -> dict:
             texts = batch.column("text")

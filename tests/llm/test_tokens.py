@@ -20,11 +20,21 @@ def test_ids_equal_the_tokenizer(tokenizer_dir):
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         path = os.path.join(tokenizer_dir, name)
         ids, library = tokens.TokenIds(tokens.read_tokenizer(path)), Tokenizer.from_file(path)
-        for text in [*fuzz(1500, 20, 1), "word " * 500, "x" * 3000]:
+        for text in [*fuzz(1500, 20, 1), "word " * 500, "x" * 3000, " " * 100_000 + "x"]:
             expected = library.encode(text, add_special_tokens=False).ids
             assert np.frombuffer(ids(text), "<u4").tolist() == expected, repr(text)
 
 
+def test_settled_characters_are_cut_as_the_tokenizers_cut_them(tokenizer_dir):
+    settled = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000 and tokens._SETTLED_TEXT.fullmatch(chr(c))]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(tokenizer_dir, name)
+        ids, library = tokens.TokenIds(tokens.read_tokenizer(path)), Tokenizer.from_file(path)
+        texts = [f"a{c}b {c}1{c}2 !{c}?  {c}{c} {c}'s" for c in settled]
+        for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+            assert np.frombuffer(ids(text), "<u4").tolist() == expected.ids, repr(text)
+
+
 def test_every_prefix_count_equals_encoding_the_prefix(tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     counts, library = tokens.PrefixCounts(tokens.read_tokenizer(path)), Tokenizer.from_file(path)

@@ -11,6 +11,7 @@ kind are its content.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,6 +36,9 @@ MARKED = re.compile(
     r"header|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo|promoted|related|replies|"
     r"share|sidebar|social|sponsored|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that end an open one of their own kind, unless one of ``HOLDERS`` lies between.
+ITEMS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th")}
+HOLDERS = frozenset(["ul", "ol", "menu", "dl", "table"])
 #: Elements that hold a region of the page.
 REGIONS = frozenset(["article", "main", "section", "div", "td", "body"])
 #: Weights of a line and its neighbours, a Gaussian of one line's width.
@@ -42,61 +46,99 @@ KERNEL = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
 class _Lines(HTMLParser):
-    """Collects ``lines``: [text, tags, region] of all that could be content."""
+    """Collects ``lines``: [text, tags, region, characters in links] of all that could be content.
+
+    An article inside an element that is marked as something else is a ``spare``
+    one: it counts if the page has no other, as where the mark names a layout.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
         self.articles: set[int] = set()
-        self._open: list[tuple[str, bool, int]] = []  # element, hidden, region
-        self._regions = 0
+        self.spare: set[int] = set()
+        self.parents = [0]  # by region
+        self._open: list[tuple[str, bool, int, bool]] = []  # element, hidden, region, by its mark alone
+        self._count: Counter[str] = Counter()
         self._text: list[str] = []
+        self._linked = 0
         self._tags = 1
 
-    def _state(self) -> tuple[bool, int]:
-        return self._open[-1][1:] if self._open else (False, 0)
+    def _state(self) -> tuple[bool, int, bool]:
+        return self._open[-1][1:] if self._open else (False, 0, False)
 
     def flush(self) -> None:
         text = " ".join("".join(self._text).split())
         if text:
-            self.lines.append((text, self._tags, self._state()[1]))
+            self.lines.append((text, self._tags, self._state()[1], self._linked))
             self._tags = 1
-        self._text = []
+        self._text, self._linked = [], 0
+
+    def _close(self, tags: tuple[str, ...], walls: frozenset[str]) -> None:
+        """End the innermost of ``tags`` and all within it, unless an element of ``walls`` lies between."""
+        if not any(self._count[tag] for tag in tags):
+            return
+        for at in range(len(self._open) - 1, -1, -1):
+            if self._open[at][0] in tags:
+                self._count.subtract(name for name, *_ in self._open[at:])
+                del self._open[at:]
+                return
+            if self._open[at][0] in walls:
+                return
 
     def handle_starttag(self, tag, attrs):
         if tag in BLOCKS:
             self.flush()
-            if self._open and self._open[-1][0] == "p":
-                self._open.pop()  # a block ends an open paragraph
+            self._close(("p",), BLOCKS - {"p"})  # a block ends an open paragraph
+            if tag in ITEMS:
+                self._close(ITEMS[tag], HOLDERS)
         self._tags += 1
         if tag == "br":
             self._text.append(" ")
         if tag in VOID:
             return
-        hidden, region = self._state()
+        hidden, region, by_mark = self._state()
+        in_article = region in self.articles or region in self.spare
+        never = tag in NEVER or (tag == "header" and not in_article)
         marks = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        in_article = region in self.articles
-        own = tag in NEVER or (tag == "header" and not in_article) or (
-            tag not in ("html", "body", "article", "main") and bool(MARKED.search(marks)))
+        marked = tag not in ("html", "body", "article", "main") and bool(MARKED.search(marks))
         if tag in REGIONS and not in_article:
-            self._regions += 1
-            region = self._regions
-            if tag in ("article", "main") and not hidden:
-                self.articles.add(region)
-        if own or tag in REGIONS or tag in NEVER or tag == "header":
-            self._open.append((tag, hidden or own, region))
+            self.parents.append(region)
+            region = len(self.parents) - 1
+            if tag in ("article", "main") and (by_mark or not hidden):
+                (self.spare if hidden else self.articles).add(region)
+                hidden = False
+        by_mark = not never and (by_mark if hidden else marked)
+        self._open.append((tag, hidden or never or marked, region, by_mark))
+        self._count[tag] += 1
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
             self.flush()
         self._tags += 1
-        if any(name == tag for name, _, _ in self._open):
-            while self._open.pop()[0] != tag:
-                pass
+        self._close((tag,), frozenset() if tag in BLOCKS or tag in NEVER else BLOCKS)
 
     def handle_data(self, data):
         if not self._state()[0]:
             self._text.append(data)
+            if self._count["a"]:
+                self._linked += len(data)
+
+
+def _regions(page: _Lines) -> np.ndarray:
+    """Each line's region; one that holds a single line is a paragraph of the region around it."""
+    region = [r for _, _, r, _ in page.lines]
+    held = Counter(region)
+    home = list(range(len(page.parents)))
+    for r in range(len(home) - 1, 0, -1):
+        parent = page.parents[r]
+        if held[r] == 1 and parent and r not in page.articles and r not in page.spare:
+            home[r] = parent
+        if held[r]:
+            held[parent] += 1
+    for r in range(1, len(home)):  # a parent's number is below its own
+        home[r] = home[home[r]] if home[r] != r else r
+    return np.array([home[r] for r in region])
 
 
 def main_text(html: str) -> str:
@@ -107,19 +149,29 @@ def main_text(html: str) -> str:
     page.flush()
     if not page.lines:
         return ""
-    size = np.array([len(text) for text, _, _ in page.lines], dtype=float)
-    ratio = size / [tags for _, tags, _ in page.lines]
-    region = np.array([r for _, _, r in page.lines])
+    texts, tags, _, linked = zip(*page.lines)
+    size = np.array([len(text) for text in texts], dtype=float)
+    ratio = size / tags
+    region = _regions(page)
     # Lines of one region count as neighbours, those of the next do not.
     runs = np.split(ratio, np.flatnonzero(np.diff(region)) + 1)
     smooth = np.concatenate([
         np.convolve(run, KERNEL)[2:-2] / np.convolve(np.ones(len(run)), KERNEL)[2:-2] for run in runs])
-    dense = smooth >= min(smooth.std(), smooth.max())
+    threshold = min(smooth.std(), smooth.max())
+    dense = smooth >= threshold
     total = np.bincount(region, size)
     content = np.bincount(region, size * dense)
     chosen = {r for r in np.flatnonzero(total).tolist() if 2 * content[r] >= total[r]}
-    chosen = (chosen & page.articles) or chosen or {int(content.argmax())}
-    return "\n".join(text for text, _, r in page.lines if r in chosen)
+    held = set(region.tolist())
+    articles = (chosen & page.articles) or (page.spare & held if not page.articles & held else set())
+    if articles:
+        return "\n".join(text for text, r in zip(texts, region) if r in articles)
+    chosen = (chosen - page.spare) or {int(content.argmax())}
+    # Outside articles a region can begin or end with a menu that is a block of its own.
+    menu = (2 * np.array(linked) > size) & (ratio < threshold)
+    if menu[np.isin(region, list(chosen))].all():
+        menu[:] = False
+    return "\n".join(text for text, r, m in zip(texts, region, menu) if r in chosen and not m)
 
 
 def extract_main_text(

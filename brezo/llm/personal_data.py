@@ -5,7 +5,7 @@ Removing them is not enough where other words point to the same person: if a
 word occurs near one address in most of the texts that have the word, whoever
 reads the word knows the address.  The share of a word's texts in which it
 stands near an entity measures, in bits against the entity's overall share, how
-much it discloses; words above the threshold are marked beside the entity.
+much it discloses; words above the threshold are marked wherever they stand.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from brezo.llm.batches import broadcast_if_small
 from brezo.session import materialize
 
-SPAN_TYPE = "array<struct<start:int,order:int,end:int,kind:string,found:string>>"
+_SPAN = "start:int,order:int,end:int,kind:string,found:string"
+SPAN_TYPE = f"array<struct<{_SPAN}>>"
+_FOUND_TYPE = f"array<struct<{_SPAN},near:string>>"
 
 # The patterns match what their plain forms do.  Possessive repeats and the
 # look-behinds only keep very long runs from being tried from each character.
@@ -36,8 +38,8 @@ MIN_TEXTS = 3
 #: if the word makes the entity at least so many bits likelier.
 MIN_SHARE = 0.5
 MIN_BITS = 3.0
-#: A whole word of at least four letters, where a window may cut words at its edges.
-WORD = r"(?<=\s)\p{L}{4,}(?=[^\p{L}])"
+#: A whole word; a window may cut words at its edges.
+WORD = r"(?<=\P{L})\p{L}++(?=\P{L})"
 
 
 def _digits(text: Column) -> Column:
@@ -70,61 +72,96 @@ def _once(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _places(text: Column, pattern: str, kind: str, order: int) -> Column:
-    """All matches with their places, which follow from the lengths of what lies between."""
-    none = F.array().cast(SPAN_TYPE)
+def _places(text: Column, pattern: Column, kind: str, order: int) -> Column:
+    """All valid matches with their places and the text beside them, up to the next match.
 
-    def add(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        end = start + F.length(pair["found"])
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"),
-                        F.lit(kind).alias("kind"), pair["found"].alias("found"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    Places follow from the lengths of what lies between.  They are summed up in
+    blocks of about the square root of the number of matches, since each step
+    of a sum copies the list it adds to.
+    """
+
+    def add(done: Column, match: Column) -> Column:
+        start = done["at"] + F.length(match["before"])
+        end = start + F.length(match["found"])
+        left = F.right(F.concat(F.lit(" "), match["before"]), F.lit(WINDOW_CHARS + 1))
+        right = F.left(F.concat(match["after"], F.lit(" ")), F.lit(WINDOW_CHARS + 1))
+        span = F.struct(
+            start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"),
+            match["found"].alias("found"), F.concat(left, F.lit("  "), right).alias("near"))
+        spans = F.when(_valid(kind, match["found"]), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
+        return F.struct(end.alias("at"), spans.alias("spans"))
+
+    def append(done: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: s.withField("start", s["start"] + done["at"]).withField(
+            "end", s["end"] + done["at"]))
+        return F.struct((done["at"] + block["at"]).alias("at"), F.concat(done["spans"], F.array(moved)).alias("spans"))
+
+    def begin(kind_of_list: str) -> Column:
+        return F.struct(F.lit(0).alias("at"), F.array().cast(kind_of_list).alias("spans"))
+
+    def sum_up(matches: Column) -> Column:
+        width = F.ceil(F.sqrt(F.size(matches))).cast("int")
+        blocks = F.transform(F.sequence(F.lit(1), F.size(matches), width), lambda first: F.aggregate(
+            F.slice(matches, first, width), begin(_FOUND_TYPE), add))
+        return F.flatten(F.aggregate(blocks, begin(f"array<{_FOUND_TYPE}>"), append, lambda done: done["spans"]))
 
-    def place(matches: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern, -1), lambda piece: F.length(piece))
-        pairs = F.arrays_zip(F.slice(gaps, 1, F.size(matches)).alias("gap"), matches.alias("found"))
-        spans = F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda done: done["spans"])
-        return F.when(F.size(matches) > 0, spans).otherwise(none)
+    def place(found: Column) -> Column:
+        def zipped(pieces: Column) -> Column:
+            return F.arrays_zip(
+                found.alias("found"), F.slice(pieces, F.lit(1), F.size(found)).alias("before"),
+                F.slice(pieces, F.lit(2), F.size(found)).alias("after"))
 
-    return _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place)
+        matches = _once(F.split(text, pattern, -1), zipped)
+        return F.when(F.size(found) > 0, _once(matches, sum_up)).otherwise(F.array().cast(_FOUND_TYPE))
+
+    return _once(F.regexp_extract_all(text, pattern, F.lit(0)), place)
 
 
 def _entities(text: Column, kind: str, order: int) -> Column:
-    places = F.filter(_places(text, PATTERNS[kind], kind, order), lambda s: _valid(kind, s["found"]))
-    return F.when(text.rlike(HINTS[kind]), places).otherwise(F.array().cast(SPAN_TYPE))
+    places = _places(text, F.lit(PATTERNS[kind]), kind, order)
+    return F.when(text.rlike(HINTS[kind]), places).otherwise(F.array().cast(_FOUND_TYPE))
+
+
+def _without_near(spans: Column) -> Column:
+    return F.transform(spans, lambda s: s.dropFields("near"))
 
 
-def _beside(text: Column, entity: Column) -> Column:
-    """The words within ``WINDOW_CHARS`` of an entity, with their places in the text."""
-    left = F.greatest(entity["start"] - WINDOW_CHARS, F.lit(0))
-    before = F.substring(text, left + 1, entity["start"] - left)
-    after = F.substring(text, entity["end"] + 1, F.lit(WINDOW_CHARS))
+def _beside(entity: Column) -> Column:
+    """The different words within ``WINDOW_CHARS`` of an entity."""
+    words = F.array_distinct(F.regexp_extract_all(F.lower(entity["near"]), F.lit(WORD), F.lit(0)))
+    return F.transform(words, lambda w: F.struct(F.xxhash64(entity["found"]).alias("entity"), w.alias("word")))
 
-    def words(part: Column, at: Column) -> Column:
-        return F.transform(_places(part, WORD, "term", len(PATTERNS)), lambda w: F.struct(
-            F.xxhash64(entity["found"]).alias("entity"), F.lower(w["found"]).alias("word"),
-            (w["start"] + at).alias("start"), (w["end"] + at).alias("end")))
 
-    return F.concat(words(before, left), words(after, entity["end"]))
+def _words(texts: DataFrame) -> DataFrame:
+    """``text_key, word`` for each different word of each row."""
+    words = F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))
+    return texts.select("text_key", F.explode(words).alias("word")).filter("word != ''")
 
 
 def _disclosing(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """``entity, word`` where the word gives the entity away."""
+    """The words that give an entity away; ``texts`` has each text once."""
     pairs = found.select("text_key", F.explode("beside").alias("b")).select("text_key", "b.entity", "b.word")
     pairs = pairs.groupBy("entity", "word").agg(F.count_distinct("text_key").alias("together"))
-    pairs = materialize(pairs.filter(F.col("together") >= MIN_TEXTS))
-    words = materialize(pairs.select("word").distinct())
-    held = texts.select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
-    held = held.join(broadcast_if_small(words, F.length("word") + 16), "word")
-    held = held.groupBy("word").agg(F.count_distinct("text_key").alias("held"))
+    pairs = pairs.filter(F.col("together") >= MIN_TEXTS)
+    held = _words(texts).groupBy("word").agg(F.count("*").alias("held")).filter(F.col("held") >= MIN_TEXTS)
     entities = found.select("text_key", F.explode("base").alias("b")).select("text_key", F.xxhash64("b.found").alias("entity"))
     entities = entities.groupBy("entity").agg(F.count_distinct("text_key").alias("known"))
     total = found.select(F.count_distinct("text_key")).first()[0]
     share = F.col("together") / F.greatest("held", "together")
     bits = F.log2(share * total / F.col("known"))
     return pairs.join(held, "word").join(entities, "entity").filter((share >= MIN_SHARE) & (bits >= MIN_BITS)).select(
-        "entity", "word")
+        "word").distinct()
+
+
+def _terms(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """``text_key, terms``: every place of the given words in texts that have any."""
+    held = _words(texts).join(broadcast_if_small(words, F.length("word") + 16), "word")
+    held = materialize(held.groupBy("text_key").agg(F.array_sort(F.collect_set("word")).alias("words")))
+    held = broadcast_if_small(held, F.length(F.array_join("words", " ")) + 32)
+    # Words are letters only, so that they are patterns for themselves.
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
+    places = _places(F.col("text"), F.col("pattern"), "term", len(PATTERNS))
+    return texts.join(held, "text_key").withColumn("pattern", pattern).select("text_key", _without_near(places).alias("terms"))
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -138,20 +175,18 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     text = F.coalesce(docs[text_col], F.lit(""))
     texts = docs.select(docs[id_col].alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    base = F.array_sort(F.concat(*[_entities(F.col("text"), kind, order) for order, kind in enumerate(PATTERNS)]))
-    found = texts.withColumn("base", base)
+    places = F.array_sort(F.concat(*[_entities(F.col("text"), kind, order) for order, kind in enumerate(PATTERNS)]))
 
     def number(kind: str) -> Column:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    found = materialize(found.select(
-        "doc_id", "text_key", *map(number, PATTERNS), "base",
-        F.flatten(F.transform("base", lambda e: _beside(F.col("text"), e))).alias("beside")))
+    found = texts.select("doc_id", "text_key", places.alias("places"))
+    found = found.select("doc_id", "text_key", _without_near(F.col("places")).alias("base"), F.array_distinct(
+        F.flatten(F.transform("places", _beside))).alias("beside"))
+    found = materialize(found.select("doc_id", "text_key", *map(number, PATTERNS), "base", "beside"))
 
-    near = found.filter(F.size("beside") > 0).select("text_key", F.explode("beside").alias("b")).distinct()
-    near = near.select("text_key", "b.*").join(_disclosing(found, texts), ["entity", "word"])
-    term = F.struct("start", F.lit(len(PATTERNS)).alias("order"), "end", F.lit("term").alias("kind"), F.col("word").alias("found"))
-    terms = near.groupBy("text_key").agg(F.collect_set(term).cast(SPAN_TYPE).alias("terms"))
+    once = texts.select("text_key", "text").dropDuplicates(["text_key"])
+    terms = _terms(once, materialize(_disclosing(found, once)))
     spans = F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(SPAN_TYPE))))
     return found.drop("beside").join(terms, "text_key", "left").withColumn("spans", spans).drop("terms")
 

@@ -44,13 +44,22 @@ def test_spans_equal_the_plain_patterns(spark):
     assert personal_data.personal_data(docs.limit(0)).count() == 0
 
 
+def test_many_matches_in_one_text(spark):
+    text = " ".join(f"{i} 10.0.{i % 300}.1" for i in range(50_000))
+    row = personal_data.personal_data(spark.createDataFrame([(1, text)], "doc_id int, text string")).select(
+        "n_ip", personal_data.span_list("base").alias("list")).first()
+    assert row["list"] == by_hand(text) and row.n_ip > 40_000
+
+
 def test_words_that_give_an_entity_away(spark):
     texts = [f"note {i} from Archibald at arch@ibald.example today number {'x' * i} ok" for i in range(1, 6)]
-    texts += [f"nothing today about anyone in particular {'y' * i} from here" for i in range(60)]
+    texts += [f"nothing today about anyone at all, ok? A note {'y' * i} from here" for i in range(60)]
+    texts.append("far from any address: “ARCHIBALD” and archibalds")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
     rows = {r.doc_id: r.spans for r in personal_data.personal_data(docs).collect()}
-    assert {s.found for s in rows[0] if s.kind == "term"} == {"archibald", "number"}
-    assert all(not spans for doc, spans in rows.items() if doc >= 5)
+    assert {s.found for s in rows[0] if s.kind == "term"} == {"Archibald", "number"}
+    assert all(not spans for doc, spans in rows.items() if 5 <= doc < 65)
+    assert [(s.start, s.end, s.found) for s in rows[65]] == [(23, 32, "ARCHIBALD")]
     clean = {r.doc_id: r.text for r in personal_data.sanitized(docs).collect()}
     assert clean[0] == "note 1 from <term> at <email> today <term> x ok"
     assert clean[7] == texts[7]

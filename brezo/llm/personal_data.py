@@ -161,7 +161,8 @@ def _terms(texts: DataFrame, words: DataFrame) -> DataFrame:
     # Words are letters only, so that they are patterns for themselves.
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("words", "|"), F.lit(r")(?!\p{L})"))
     places = _places(F.col("text"), F.col("pattern"), "term", len(PATTERNS))
-    return texts.join(held, "text_key").withColumn("pattern", pattern).select("text_key", _without_near(places).alias("terms"))
+    marked = texts.join(held, "text_key").withColumn("pattern", pattern)
+    return marked.select("text_key", _without_near(places).alias("terms")).dropDuplicates(["text_key"])
 
 
 def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,7 +187,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     found = materialize(found.select("doc_id", "text_key", *map(number, PATTERNS), "base", "beside"))
 
     once = texts.select("text_key", "text").dropDuplicates(["text_key"])
-    terms = _terms(once, materialize(_disclosing(found, once)))
+    terms = _terms(texts, materialize(_disclosing(found, once)))
     spans = F.array_sort(F.concat("base", F.coalesce("terms", F.array().cast(SPAN_TYPE))))
     return found.drop("beside").join(terms, "text_key", "left").withColumn("spans", spans).drop("terms")
 

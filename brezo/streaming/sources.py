@@ -8,12 +8,13 @@ from pyspark.sql import types as T
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                  files_per_batch: int | None = None) -> DataFrame:
-    """Parquet files named ``<name>.parquet`` (or ``<name>*.parquet``) under
-    ``folder`` read as a stream: each new file is new input."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """The stored table ``<name>.parquet`` (or ``<name>*.parquet``) under
+    ``folder`` read as a stream: each new file is new input.  A table may be
+    one file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def topic_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import tempfile
+
 import pytest
 
 from brezo.plans import crash, oracle, streams
@@ -24,3 +26,17 @@ def test_landing_stream_keys(spark, data_root):
     keys = duck(data_dir, "SELECT DISTINCT CAST(substr(created, 1, 10) AS DATE) AS ingest_date, "
                           "eventId FROM booking_events")
     assert_same(landed, keys)
+
+
+@pytest.fixture(scope="module")
+def parted(spark, data_root):
+    """The odd tables with each streamed one as a folder of part files."""
+    folder = tempfile.mkdtemp(prefix="brezo-test-", dir="/tmp")
+    for name in ("crash_messages", "booking_events"):
+        spark.read.parquet(f"{data_root}/odd/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_relay_reads_part_files(spark, data_root, parted):
+    assert_same(streams.crash_stream_relay(spark, parted),
+                duck(f"{data_root}/odd", oracle.statement("crash_stream_relay")))

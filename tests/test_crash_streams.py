@@ -40,3 +40,8 @@ def parted(spark, data_root):
 def test_relay_reads_part_files(spark, data_root, parted):
     assert_same(streams.crash_stream_relay(spark, parted),
                 duck(f"{data_root}/odd", oracle.statement("crash_stream_relay")))
+
+
+def test_index_reads_part_files(spark, data_root, parted):
+    assert_same(streams.index_crash_stream(spark, parted),
+                duck(f"{data_root}/odd", oracle.statement("index_crash_stream")))

@@ -45,3 +45,11 @@ def test_relay_reads_part_files(spark, data_root, parted):
 def test_index_reads_part_files(spark, data_root, parted):
     assert_same(streams.index_crash_stream(spark, parted),
                 duck(f"{data_root}/odd", oracle.statement("index_crash_stream")))
+
+
+def test_landing_reads_part_files(spark, data_root, parted):
+    keys = ["ingest_date", "eventId"]
+    landed = streams.land_booking_stream(spark, parted).select(keys)
+    whole = streams.land_booking_stream(spark, f"{data_root}/odd").select(keys)
+    assert landed.count() == whole.count() > 0
+    assert landed.exceptAll(whole).count() == 0

@@ -201,3 +201,13 @@ def test_char_ngram_tfidf_small(spark):
         for g, v in w.items():
             assert got[(i, g)] == pytest.approx(v / norm)
     assert len(got) == sum(len(c) for c in grams.values())
+
+
+def test_char_ngram_weights_shuffle_no_grams(spark):
+    from brezo.operators import text as TX
+
+    clean = spark.createDataFrame([("1", "abab"), ("2", "abc"), ("2", "bc"), (None, "ab")], "Id string, text string")
+    out = TX.char_ngram_tfidf(clean, clean.select("Id").where("Id = '1'"), 2, 2, 1)
+    assert [tuple(r) for r in out.orderBy("Id").collect()] == [("1", "ab", 1.0), ("2", "ab", 1.0)]
+    weights = out.drop("Id")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in weights

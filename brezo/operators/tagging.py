@@ -7,7 +7,7 @@ minus the fold's own counts, so all folds train in the same few aggregates.
 Only the tag-level tables (start and transition counts, one row per tag or
 tag pair) reach the driver; word emissions travel with the tokens through a
 join on the word.  Each sentence is decoded by a vectorised Viterbi pass in
-``mapInPandas``; a sentence's tokens form one row, bounded by its length.
+``mapInArrow``; a sentence's tokens form one row, bounded by its length.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_TAGS = 5000
+SENTENCES_AT_ONCE = 200
+MOST_EMISSIONS_KEPT = 2_000_000
 
 
 def cross_fit_tag(tokens: DataFrame, fold_col: str, decode_folds: list | None = None,
@@ -102,32 +104,42 @@ def cross_fit_tag(tokens: DataFrame, fold_col: str, decode_folds: list | None =
     )
     bc = spark.sparkContext.broadcast(models)
     schema = "fold string, sent_id long, pos int, word string, tag string, predicted string"
+    names = ["fold", "sent_id", "pos", "word", "tag", "predicted"]
+    types = [pa.string(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.string()]
 
     def decode(batches):
-        mods = bc.value
-        for pdf in batches:
-            out = []
-            for fold, sid, toks in zip(pdf["fold"], pdf["sent_id"], pdf["toks"]):
-                toks = sorted(toks, key=lambda tok: tok["pos"])
-                m = mods[fold]
-                emis = _emissions(toks, fold, m, gamma)
-                best = _lexicographic_viterbi(m["log_start"], m["log_trans"], emis)
-                for tok, k in zip(toks, best):
-                    out.append((str(fold), sid, tok["pos"], tok["word"], tok["tag"], m["tags"][k]))
-            yield pd.DataFrame(out, columns=["fold", "sent_id", "pos", "word", "tag", "predicted"])
+        mods, known = bc.value, {}
+        for batch in batches:
+            # Few sentences at a time become Python objects: a batch of them takes gigabytes.
+            for start in range(0, batch.num_rows, SENTENCES_AT_ONCE):
+                out = []
+                for row in batch.slice(start, SENTENCES_AT_ONCE).to_pylist():
+                    fold, toks = row["fold"], sorted(row["toks"], key=lambda tok: tok["pos"])
+                    m = mods[fold]
+                    if len(known) * len(m["tags"]) > MOST_EMISSIONS_KEPT:
+                        known.clear()
+                    emis = _emissions(toks, fold, m, gamma, known)
+                    best = _lexicographic_viterbi(m["log_start"], m["log_trans"], emis)
+                    for tok, k in zip(toks, best):
+                        out.append((fold, row["sent_id"], tok["pos"], tok["word"], tok["tag"], m["tags"][k]))
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names=names)
 
     typed = sent.select(F.col("fold").cast("string").alias("fold"), "sent_id", "toks")
-    return typed.mapInPandas(decode, schema)
+    return typed.mapInArrow(decode, schema)
 
 
-def _emissions(toks, fold, model, gamma):
+def _emissions(toks, fold, model, gamma, known):
     """Log P(word | tag) for each token and training tag; unseen pairs get
-    the smoothing mass, unseen words share the extra vocabulary slot."""
+    the smoothing mass, unseen words share the extra vocabulary slot.
+    ``known`` keeps the values of words met before, by fold and word."""
     tags = model["tags"]
     den = model["emit_den"]
     out = np.empty((len(toks), len(tags)))
     fold_key = str(fold)
     for i, tok in enumerate(toks):
+        if (fold, tok["word"]) in known:
+            out[i] = known[fold, tok["word"]]
+            continue
         counts = np.zeros(len(tags))
         entries = tok["by_fold_tag"]
         if entries is not None:
@@ -139,7 +151,7 @@ def _emissions(toks, fold, model, gamma):
                     per_tag[tag] += n
             for j, tag in enumerate(tags):
                 counts[j] = per_tag.get(tag, 0)
-        out[i] = np.log((counts + gamma) / den)
+        out[i] = known[fold, tok["word"]] = np.log((counts + gamma) / den)
     return out
 
 

@@ -172,3 +172,17 @@ def test_cross_fitting_matches_per_fold_training(spark):
         expected = _reference_hmm(train, [parsed[s] for s in test_ids])
         for sid, exp in zip(test_ids, expected):
             assert [p for _, p in sorted(got[sid])] == exp
+
+
+def test_tags_do_not_depend_on_how_many_sentences_are_decoded_at_once(spark, monkeypatch):
+    rows = [(s, p, w, t, "test" if s % 3 == 0 else "train") for s in range(12)
+            for p, (w, t) in enumerate([("la", "d"), (f"casa{s % 4}", "n"), ("la", "p"), ("ve", "v")][s % 2:])]
+    tokens = spark.createDataFrame(rows, "sent_id long, pos int, word string, tag string, side string").coalesce(1)
+
+    def tagged():
+        return sorted(map(tuple, TG.cross_fit_tag(tokens, "side").collect()))
+
+    whole = tagged()
+    monkeypatch.setattr(TG, "SENTENCES_AT_ONCE", 1)
+    monkeypatch.setattr(TG, "MOST_EMISSIONS_KEPT", 0)
+    assert tagged() == whole and len(whole) == len(rows)

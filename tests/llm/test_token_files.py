@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import zstandard
 from tokenizers import Tokenizer
 
 from brezo.llm import token_files
@@ -13,6 +14,15 @@ def test_planes_round_trip():
         assert (token_files.from_planes(token_files.to_planes(ids), len(ids)) == ids).all()
 
 
+def test_each_plane_holds_one_bit_of_all_ids():
+    ids = np.array([0, 1, 2**32 - 1, 49_151, 256, 7, 2**31, 5, 12_345], dtype="<u4")
+    planes = token_files.to_planes(ids)
+    assert len(planes) == 32
+    for bit, plane in enumerate(planes):
+        expected = "".join(str(int(i) >> bit & 1) for i in ids).ljust(16, "0")
+        assert "".join(f"{b:08b}" for b in zstandard.decompress(plane)) == expected
+
+
 def test_files_give_back_every_document(spark, tokenizer_dir, scratch):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(path)

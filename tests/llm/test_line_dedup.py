@@ -1,5 +1,7 @@
 import random
 
+from pyspark.sql import functions as F
+
 from brezo.llm import line_dedup
 
 
@@ -33,3 +35,8 @@ def test_counts_changed_copies_once_on_hosts_of_any_size(spark):
     texts = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(
         spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()}
     assert texts == {i: text.removeprefix(menu + "\n") for i, text, _ in rows}
+
+
+def test_texts_are_cut_into_words_once(spark):
+    sketches = spark.createDataFrame([("a b c d e f",)], "text string").select(line_dedup._sketch(F.col("text")).alias("sketch"))
+    assert sketches._jdf.queryExecution().analyzed().toString().count("split(") == 1

@@ -25,6 +25,14 @@ def test_ids_equal_the_tokenizer(tokenizer_dir):
             assert np.frombuffer(ids(text), "<u4").tolist() == expected, repr(text)
 
 
+def test_special_tokens_can_be_plain_text(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    encoder, library = tokens.TokenIds(tokens.read_tokenizer(path), plain=True), Tokenizer.from_file(path)
+    library.encode_special_tokens = True
+    for text in [*fuzz(1500, 20, 3), "a<|endoftext|>", " <|endoftext|>!"]:
+        assert encoder.ids(text) == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_settled_characters_are_cut_as_the_tokenizers_cut_them(tokenizer_dir):
     settled = [chr(c) for c in range(0x10000) if not 0xD800 <= c < 0xE000 and tokens._SETTLED_TEXT.fullmatch(chr(c))]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):

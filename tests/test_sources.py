@@ -131,3 +131,21 @@ def test_tokens_of_whole_files(spark, scratch):
             with open(paths[0], encoding="utf-8") as file:
                 stored[name] = file.read().splitlines()
     assert stored == {"a": ["Nació", "el", "3 de mayo de 1999", ".", "Fin"], "c": ["uno", "dos"] * 3000}
+
+
+def test_token_files_are_written_in_place_under_fixed_names(spark, scratch):
+    import glob
+
+    from brezo.sources.writers import write_file_tokens
+
+    names = ["a/b:c", "50 %", "ñandú", "x=1", "gone", None]
+    tokens = spark.createDataFrame(
+        [(name, pos, f"{name}\n{pos}") for name in names for pos in (1, 0)], "file string, pos int, token string")
+    path = f"{scratch}/tokens"
+    write_file_tokens(tokens, path)
+    first = set(glob.glob(f"{path}/*/*"))
+    write_file_tokens(tokens.where("file IS NULL OR file != 'gone'"), path)
+    assert first - set(glob.glob(f"{path}/*/*")) == {f"{path}/file=gone/part-00000.txt"}
+    assert len(first) == len(names)
+    stored = {(r["file"], r["value"]) for r in spark.read.text(path, wholetext=True).collect()}
+    assert stored == {(name, f"{name} 0\n{name} 1\n") for name in names if name != "gone"}
